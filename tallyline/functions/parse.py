@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyline.functions.sqltext import ident, string_lit
 from tallyline.schemas import MONEY_TYPE
 
 # Plain decimal text with an optional sign: no thousands separators, currency signs or exponents.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 # Whole numbers only: "2.0" is not a count.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -35,6 +36,8 @@ def parse_time(c: Column | str) -> Column:
     non-failing cast, so calendar-invalid text such as '0000-00-00 00:00:00' or February 30
     gives null.
     """
+    if isinstance(c, str):
+        return F.expr(parse_time_sql(c))
     c = _col(c)
     dashed = F.translate(c, "/", "-")
     return F.coalesce(
@@ -44,6 +47,17 @@ def parse_time(c: Column | str) -> Column:
     )
 
 
+def parse_time_sql(name: str) -> str:
+    """SQL text of ``parse_time`` for a named column."""
+    c = ident(name)
+    dashed = f"translate({c}, '/', '-')"
+    return (
+        f"coalesce(CASE WHEN {c} RLIKE {string_lit(TIME_FULL)} THEN try_cast({c} AS timestamp_ntz) END, "
+        f"CASE WHEN {c} RLIKE {string_lit(TIME_SLASH_MINUTES)} THEN try_cast(concat({dashed}, ':00') AS timestamp_ntz) END, "
+        f"CASE WHEN {c} RLIKE {string_lit(TIME_SLASH_DATE)} THEN try_cast({dashed} AS timestamp_ntz) END)"
+    )
+
+
 def valid_time(c: Column | str) -> Column:
     """True for null cells and for text that parses as a time."""
     c = _col(c)
@@ -52,6 +66,8 @@ def valid_time(c: Column | str) -> Column:
 
 def parse_money(c: Column | str, dtype: str = MONEY_TYPE) -> Column:
     """Plain decimal text as an exact decimal, rounded half up; other text gives null."""
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {ident(c)} RLIKE {string_lit(DECIMAL_PATTERN)} THEN try_cast({ident(c)} AS {dtype}) END")
     c = _col(c)
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(dtype))
 
@@ -63,6 +79,8 @@ def valid_money(c: Column | str, dtype: str = MONEY_TYPE) -> Column:
 
 def parse_count(c: Column | str) -> Column:
     """Whole-number text as a bigint; '2.0', '1e3' and other text give null."""
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {ident(c)} RLIKE {string_lit(INTEGER_PATTERN)} THEN try_cast({ident(c)} AS bigint) END")
     c = _col(c)
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
 
@@ -74,6 +92,8 @@ def valid_count(c: Column | str) -> Column:
 
 def parse_double(c: Column | str) -> Column:
     """Plain decimal text as a double; other text gives null."""
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {ident(c)} RLIKE {string_lit(DECIMAL_PATTERN)} THEN try_cast({ident(c)} AS double) END")
     c = _col(c)
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 

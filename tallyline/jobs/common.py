@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans import affiliate as aff
 from tallyline.plans import ingest
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_table, spread
 
 # Folder the exports were downloaded into; the shop is the second folder below it.
 EXPORT_ROOT = "/data/seller/raw"
@@ -15,15 +15,15 @@ DOWNLOAD_YEAR = 2025
 
 
 def raw_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "order_exports")
+    return spread(read_table(spark, tables_dir, "order_exports"))
 
 
 def raw_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "settlement_exports")
+    return spread(read_table(spark, tables_dir, "settlement_exports"))
 
 
 def raw_disputes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "dispute_exports")
+    return spread(read_table(spark, tables_dir, "dispute_exports"))
 
 
 def current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

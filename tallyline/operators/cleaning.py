@@ -19,12 +19,12 @@ def _present(df: DataFrame, columns: Iterable[str]) -> list[str]:
 
 def null_tokens(df: DataFrame, columns: Iterable[str], tokens=NULL_TOKENS) -> DataFrame:
     """Turns every null spelling in the given text columns into a real null."""
-    return df.withColumns({c: null_cell(F.col(c), tokens) for c in _present(df, columns)})
+    return df.withColumns({c: null_cell(c, tokens) for c in _present(df, columns)})
 
 
 def sentinel_to_null(df: DataFrame, columns: Iterable[str], marker: str = FETCH_FAILED_MARKER) -> DataFrame:
     """Clears cells equal to the fetch-failed marker; cells that merely contain it stay."""
-    return df.withColumns({c: clear_marker(F.col(c), marker) for c in _present(df, columns)})
+    return df.withColumns({c: clear_marker(c, marker) for c in _present(df, columns)})
 
 
 def require_values(df: DataFrame, columns: Iterable[str]) -> DataFrame:

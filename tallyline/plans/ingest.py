@@ -6,8 +6,6 @@ removal (where its result is visible) and the top-1-per-key ranking.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from tallyline.operators.cleaning import (
     require_values,
     strip_tabs,
 )
-from tallyline.operators.typing import REJECT_COLUMN, TypeSpec, type_and_split
+from tallyline.operators.typing import REJECT_COLUMN, TypeSpec, rejected_raw, type_and_split
 from tallyline.operators.versions import latest_per_key
 from tallyline.schemas import (
     DISPUTE_DATA_COLUMNS,
@@ -96,12 +94,21 @@ def _conform(raw: DataFrame, columns) -> DataFrame:
     return raw.withColumns({c: F.lit(None).cast("string") for c in missing}) if missing else raw
 
 
-@dataclass
 class Ingested:
-    """Typed rows and the rows set aside, each as a lazy DataFrame."""
+    """Typed rows and the rows set aside, each as a lazy DataFrame.
+
+    The quarantine may be given as a function, so its plan is only built when it is used.
+    """
+
+    def __init__(self, rows: DataFrame, quarantine):
+        self.rows = rows
+        self._quarantine = quarantine
 
-    rows: DataFrame
-    quarantine: DataFrame
+    @property
+    def quarantine(self) -> DataFrame:
+        if callable(self._quarantine):
+            self._quarantine = self._quarantine()
+        return self._quarantine
 
 
 def clean_order_rows(raw: DataFrame, dedup: bool = True) -> DataFrame:
@@ -142,10 +149,15 @@ def ingest_orders(raw: DataFrame, root: str, year: int) -> Ingested:
     df = derive_file_columns(clean_order_rows(raw, dedup=False), root, year)
     good, bad = type_and_split(df, ORDER_TYPES)
     current = latest_per_key(good, ["sub_order_id"], order_rank()).select(*ORDER_STORED_COLUMNS)
-    rejected = distinct_within_file(
-        bad.select(*ORDER_DATA_COLUMNS, REJECT_COLUMN, *LINEAGE), [*ORDER_DATA_COLUMNS, REJECT_COLUMN]
-    )
-    return Ingested(current, rejected.select(*QUARANTINE_COLUMNS))
+
+    def quarantine() -> DataFrame:
+        rejected = distinct_within_file(
+            rejected_raw(df, ORDER_TYPES).select(*ORDER_DATA_COLUMNS, REJECT_COLUMN, *LINEAGE),
+            [*ORDER_DATA_COLUMNS, REJECT_COLUMN],
+        )
+        return rejected.select(*QUARANTINE_COLUMNS)
+
+    return Ingested(current, quarantine)
 
 
 def export_orders(raw: DataFrame, root: str, year: int) -> Ingested:
