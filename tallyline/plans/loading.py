@@ -1,0 +1,166 @@
+"""Incremental loading: append-only history with a commit log, and merge-by-key tables.
+
+Files are the unit of loading. Several files can be processed by one Spark job, but every
+file keeps its own batch semantics (its rows are cleaned, typed and reduced on their own),
+and every file is recorded in the commit log only after its rows are durably written.
+Readers see only committed batches, so a run stopped at any point can be started again:
+committed files are skipped, and a half-written batch is invisible and simply redone.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyline.operators.lookups import bounded_broadcast
+from tallyline.operators.versions import latest_per_key
+
+FILE_KEY = ("source_dir", "source_file")
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("load_id", T.StringType()),
+        T.StructField("source_dir", T.StringType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("position", T.LongType()),
+    ]
+)
+
+
+def arrival_order(rows: DataFrame, position: Column) -> list[tuple[str, str]]:
+    """Files of an export table in order of their first row's ``position``.
+
+    Only the file list (one entry per file, metadata) reaches the driver, to plan batches.
+    """
+    files = rows.groupBy(*FILE_KEY).agg(F.min(position).alias("_first")).orderBy("_first")
+    return [(r["source_dir"], r["source_file"]) for r in files.collect()]
+
+
+def _chunks(items: Sequence, size: int):
+    for i in range(0, len(items), size):
+        yield items[i : i + size]
+
+
+def _files_frame(spark: SparkSession, files: Sequence[tuple[str, str]], offset: int = 0) -> DataFrame:
+    data = [(d, f, offset + i) for i, (d, f) in enumerate(files)]
+    schema = "source_dir string, source_file string, position bigint"
+    return spark.createDataFrame(data, schema)
+
+
+class BatchHistory:
+    """An append-only history table with a commit log, under one folder.
+
+    ``transform`` turns the raw rows of some files into the rows to store (it must treat
+    every file on its own, keeping ``source_dir`` and ``source_file``); ``current`` resolves
+    the history to the current view.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        transform: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        rank: Callable[[], list[Column]],
+    ):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.transform = transform
+        self.keys = list(keys)
+        self.rank = rank
+
+    @property
+    def history_path(self) -> str:
+        return f"{self.folder}/history"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.folder}/commits"
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p)
+
+    def commits(self) -> DataFrame:
+        """The commit log: one row per committed file and the load that wrote it."""
+        if not self._exists(self.commits_path):
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+
+    def committed_files(self) -> set[tuple[str, str]]:
+        return {(r["source_dir"], r["source_file"]) for r in self.commits().select(*FILE_KEY).collect()}
+
+    def load(
+        self,
+        raw: DataFrame,
+        files: Sequence[tuple[str, str]],
+        files_per_job: int = 64,
+        stop_after_files: int | None = None,
+    ) -> int:
+        """Loads the given files in order, skipping committed ones; returns how many files
+        were committed by this call. ``stop_after_files`` ends the run early (at a batch
+        boundary), as an interrupted run would."""
+        done = self.committed_files()
+        pending = [f for f in files if f not in done]
+        if stop_after_files is not None:
+            pending = pending[:stop_after_files]
+        loaded = 0
+        for chunk in _chunks(pending, files_per_job):
+            load_id = uuid.uuid4().hex
+            chosen = _files_frame(self.spark, chunk, loaded)
+            batch = raw.join(bounded_broadcast(chosen.select(*FILE_KEY)), on=list(FILE_KEY), how="left_semi")
+            out = self.transform(batch).withColumn("load_id", F.lit(load_id))
+            # The rows first, then the commit record: a stop in between leaves an
+            # uncommitted load that readers ignore and the next run redoes.
+            out.write.mode("overwrite").parquet(f"{self.history_path}/load_id={load_id}")
+            chosen.select(F.lit(load_id).alias("load_id"), *FILE_KEY, "position").coalesce(1).write.mode(
+                "append"
+            ).parquet(self.commits_path)
+            loaded += len(chunk)
+        return loaded
+
+    def history(self) -> DataFrame:
+        """Rows of committed loads only."""
+        if not self._exists(self.history_path):
+            raise RuntimeError(f"nothing loaded yet under {self.folder}")
+        loads = self.commits().select("load_id").distinct()
+        return self.spark.read.parquet(self.history_path).join(bounded_broadcast(loads), "load_id", "left_semi")
+
+    def current(self) -> DataFrame:
+        """The current version of every key, resolved on read."""
+        return latest_per_key(self.history(), self.keys, self.rank()).drop("load_id")
+
+
+class MergedTable:
+    """A table kept with one row per key, updated by merging batches.
+
+    A merge reads the current version, adds the batch, keeps the best row per key by
+    ``rank`` and writes a new version; the version pointer is written last, so a stopped
+    merge leaves the previous version in place. Applying a batch again changes nothing,
+    because the best row per key is already there.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], rank: Callable[[], list[Column]]):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.keys = list(keys)
+        self.rank = rank
+        self.version = 0
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/v{version:06d}"
+
+    def read(self) -> DataFrame | None:
+        return self.spark.read.parquet(self._path(self.version)) if self.version else None
+
+    def merge(self, batch: DataFrame) -> None:
+        current = self.read()
+        combined = batch if current is None else current.unionByName(batch)
+        merged = latest_per_key(combined, self.keys, self.rank())
+        merged.write.mode("overwrite").parquet(self._path(self.version + 1))
+        self.version += 1
