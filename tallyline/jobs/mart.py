@@ -38,7 +38,13 @@ def publish_mart(spark: SparkSession, tables_dir: str, out: str) -> dict[str, st
     """Builds the mart, stores it, writes it as one numbered CSV and publishes the four
     reports. Each stage is written once and read back, so no plan is computed twice and a
     lost executor costs at most one stage."""
-    result = build_mart(spark, tables_dir)
+    lk = _lookups(spark, tables_dir)
+    # The enriched lines feed both the mart and the coupon report: write them once.
+    _enriched(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/enriched")
+    enriched = spark.read.parquet(f"{out}/enriched")
+    result = plan.finish_mart(
+        enriched, lk["city_lookup"], lk["place_aliases"], lk["product_lookup"], lk["promoter_lookup"].columns
+    )
     result.mart.write.mode("overwrite").parquet(f"{out}/mart")
     mart = spark.read.parquet(f"{out}/mart")
     csv_path = write_numbered_csv(

@@ -139,21 +139,16 @@ def enrich_lines(lines: DataFrame, affiliate: DataFrame, coupons: DataFrame, pro
     return presence_flags(df, PRESENCE_FLAGS)
 
 
-def order_mart(
-    lines: DataFrame,
-    affiliate: DataFrame,
-    coupons: DataFrame,
-    promoters: DataFrame,
+def finish_mart(
+    enriched: DataFrame,
     cities: DataFrame,
     aliases: DataFrame,
     products: DataFrame,
+    promoter_columns,
 ) -> MartResult:
-    """The enriched order table, one row per current line per lookup match, and its reports.
-
-    ``lines`` are current typed order lines, ``affiliate`` the net affiliate table, the rest
-    lookup tables as read.
-    """
-    enriched = label_booleans(enrich_lines(lines, affiliate, coupons, promoters))
+    """The mart and its reports from labelled, enriched lines (``enrich_lines`` then
+    ``label_booleans``): places corrected, cities and products attached, voucher once per
+    order."""
     unmapped_coupons = enriched.where(F.col("coupon_group").isNull()).select("order_id", "ordered_at", "discount_detail")
     roster = promoter_roster(enriched)
 
@@ -162,10 +157,28 @@ def order_mart(
     unmapped_places = full.where(F.col("province_abbr").isNull()).select("province", "city", "district", "order_id")
     unmapped_products = full.where(F.col("product_group").isNull()).select("item_id", "sku_id", "order_id")
 
-    passthrough = [c for c in promoters.columns if c != "promoter"] + [
+    passthrough = [c for c in promoter_columns if c != "promoter"] + [
         c for c in products.columns if c not in ("item_id", "sku_id", "item_sku", "product_group", "bundle_units")
     ]
     columns = list(MART_COLUMNS) + [c for c in passthrough if c not in MART_COLUMNS]
     tie_break = [F.col(c).asc_nulls_last() for c in columns if c not in ("voucher_amount",)]
     mart = voucher_once_per_order(full, extra_order=tie_break).select(*columns)
     return MartResult(mart, roster, unmapped_coupons, unmapped_places, unmapped_products)
+
+
+def order_mart(
+    lines: DataFrame,
+    affiliate: DataFrame,
+    coupons: DataFrame,
+    promoters: DataFrame,
+    cities: DataFrame,
+    aliases: DataFrame,
+    products: DataFrame,
+) -> MartResult:
+    """The enriched order table, one row per current line per lookup match, and its reports.
+
+    ``lines`` are current typed order lines, ``affiliate`` the net affiliate table, the rest
+    lookup tables as read.
+    """
+    enriched = label_booleans(enrich_lines(lines, affiliate, coupons, promoters))
+    return finish_mart(enriched, cities, aliases, products, promoters.columns)
