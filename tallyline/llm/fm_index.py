@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
+# Words that a probe looks up after a match has stopped.
+PROBE_WORDS = 3
+_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+
 
 class WaveletMatrix:
     """Counts of a symbol in any prefix of an integer sequence, from one bit vector per level."""
@@ -26,11 +30,9 @@ class WaveletMatrix:
     def place(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Where the prefix up to ``at`` ends among the symbols' own stretches of the last level."""
         for level in range(self.levels):
-            below = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
             block = at >> 6
-            ones = self.counts[level][block] + np.bitwise_count(self.bits[level][block] & below)
-            bit = (symbols >> (self.levels - 1 - level)) & 1
-            at = np.where(bit == 1, self.zeros[level] + ones, at - ones)
+            ones = self.counts[level][block] + np.bitwise_count(self.bits[level][block] & _BELOW[at & 63])
+            at = np.where(symbols & (1 << (self.levels - 1 - level)), self.zeros[level] + ones, at - ones)
         return at
 
 
@@ -75,8 +77,9 @@ class FmIndex:
 
     def extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Suffix ranges of the patterns with one more symbol in front."""
+        both = self.matrix.place(np.concatenate([symbols, symbols]), np.concatenate([low, high]))
         shift = self.first[symbols] - self.origin[symbols]
-        return self.matrix.place(symbols, low) + shift, self.matrix.place(symbols, high) + shift
+        return both[: len(low)] + shift, both[len(low) :] + shift
 
     def least_owner(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Smallest owner in each non-empty suffix range."""
@@ -101,23 +104,34 @@ def earlier_matches(
     text = index.symbols
     starts = np.cumsum(sizes + 1) - (sizes + 1)
     active = np.flatnonzero((sizes >= length) & (owners > owners.min()))
-    end = starts[active] + sizes[active]
+    begin, owner = starts[active], owners[active]
+    end = begin + sizes[active]
     at, low, high = end.copy(), np.zeros(len(active), np.int64), np.full(len(active), len(text))
+    # While ``later`` is set, a search is a probe of the words from ``until`` up to ``end``.
+    later, until = np.zeros(len(active), np.int64), np.zeros(len(active), np.int64)
     found = []
     while len(active):
         next_low, next_high = index.extend(text[at - 1], low, high)
         goes_on = next_high > next_low
-        goes_on[goes_on] = index.least_owner(next_low[goes_on], next_high[goes_on]) < owners[active[goes_on]]
-        at = np.where(goes_on, at - 1, at)
-        low, high = np.where(goes_on, next_low, 0), np.where(goes_on, next_high, len(text))
-        stopped = ~goes_on | (at == starts[active])
+        goes_on[goes_on] = index.least_owner(next_low[goes_on], next_high[goes_on]) < owner[goes_on]
+        at, low, high = at - goes_on, next_low, next_high
+        present = (later > 0) & goes_on & (at == until)
+        stopped = ~goes_on | (at == begin)
         long = stopped & (end - at >= length)
-        found.append((active[long], (at - starts[active])[long], (end - starts[active])[long]))
-        # The match cannot grow to the left: go on with runs that end earlier.
-        end = np.where(long, at + length - 1, np.where(stopped, end - 1, end))
-        done = stopped & ((end - starts[active] < length) | (at == starts[active]))
-        at = np.where(stopped, end, at)
-        low, high = np.where(stopped, 0, low), np.where(stopped, len(text), high)
+        if long.any():
+            found.append((active[long], (at - begin)[long], (end - begin)[long]))
+        restart = stopped | present
+        # No run of words that ends here or later holds the word that stopped the match. If even
+        # the few words from there on are missing, all runs with them are out at once.
+        stop = at - 1
+        probe = stopped & ~long & (later == 0) & (end - 1 > stop + PROBE_WORDS) & (at > begin)
+        following = np.where(long, at + length - 1, np.where(present, later, np.where(probe, stop + PROBE_WORDS, end - 1)))
+        done = stopped & ~probe & ((following - begin < length) | (at == begin) & ~present)
+        later, until = np.where(probe, end - 1, np.where(restart, 0, later)), np.where(probe, stop, until)
+        end = np.where(restart, following, end)
+        at, low, high = np.where(restart, end, at), np.where(restart, 0, low), np.where(restart, len(text), high)
         if done.any():
-            active, end, at, low, high = (x[~done] for x in (active, end, at, low, high))
+            active, begin, owner, end, at, low, high, later, until = (
+                x[~done] for x in (active, begin, owner, end, at, low, high, later, until)
+            )
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (active, active, active)

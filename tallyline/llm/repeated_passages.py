@@ -23,6 +23,8 @@ from tallyline.llm.words import mix, sequence_hashes, split_words, text_slices
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 20
+# Windows of one passage; only texts that repeat themselves have more with one anchor.
+PASSAGE_WINDOWS = 64
 # Words of one index shard. An anchor with more is cut into blocks that meet in pairs.
 SHARD_WORDS = 1_000_000
 
@@ -56,6 +58,8 @@ def passages(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
     text, anchors = text[at], anchors[at]
     new = np.concatenate(([True], (text[1:] != text[:-1]) | (anchors[1:] != anchors[:-1])))
     start = np.flatnonzero(new)
+    new |= (np.arange(len(at)) - np.repeat(start, np.diff(np.append(start, len(at))))) % PASSAGE_WINDOWS == 0
+    start = np.flatnonzero(new)
     size = np.diff(np.append(start, len(at)))
     place = (np.arange(len(at)) - np.repeat(start, size)).astype(np.uint64)
     digests = np.add.reduceat(mix(windows[at] + place), start)
