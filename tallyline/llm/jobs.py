@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.exact_duplicates import add_to_index, open_index
 from tallyline.llm.near_duplicates import near_duplicate_groups
+from tallyline.llm.page_text import extract_text
 from tallyline.llm.pieces import decode_ids, encode_texts
 from tallyline.llm.repeated_passages import remove_repeated_passages
+from tallyline.llm.site_quality import score_quality
 from tallyline.llm.source_mix import mix_sources
 from tallyline.llm.top_matches import top_matches
 from tallyline.llm.toxicity import fit_toxicity, score_toxicity
@@ -21,6 +23,7 @@ from tallyline.sources.tables import read_table
 # Share of documents whose labels no classifier sees: those with this remainder of crc32(id) by 4.
 HELD_OUT_REMAINDER = 2
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
 
 URL_RULES = [
     Rule("allow", "com", "/"),
@@ -91,3 +94,15 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_toxicity(documents, read_table(spark, tables_dir, "labels"), ~held_out())
     scored = score_toxicity(documents, model).withColumnRenamed("toxicity", "score")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document from its text, its source and its language there."""
+    scored = score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), ~held_out())
+    return scored.select("*", held_out().alias("held_out"), (F.col("quality") >= GOOD_FROM).alias("kept"))
