@@ -15,14 +15,14 @@ from tallyline.functions.sqltext import ident, string_lit
 from tallyline.schemas import MONEY_TYPE
 
 # Plain decimal text with an optional sign: no thousands separators, currency signs or exponents.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # Whole numbers only: "2.0" is not a count.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # The accepted time layouts: 'yyyy-MM-dd HH:mm:ss', 'yyyy/M/d H:mm' and 'yyyy/M/d'.
-TIME_FULL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-TIME_SLASH_MINUTES = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}$"
-TIME_SLASH_DATE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+TIME_FULL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TIME_SLASH_MINUTES = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-9]{2}\z"
+TIME_SLASH_DATE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -113,10 +113,11 @@ def commission_rate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = ingest.typed_settlement_rows(raw, C.EXPORT_ROOT)
     rate_text = F.col("commission_rate")
     number = F.regexp_extract(rate_text, r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*%\s*$", 1)
-    rate = F.when(number != "", number.try_cast("decimal(19,6)"))
-    expected = (F.col("deal_amount") * rate / F.lit(100)).cast("decimal(19,4)")
-    df = typed.withColumn("_rate", rate).withColumn("expected", expected)
-    bad = F.col("_rate").isNull() | (F.abs(F.col("commission") - F.col("expected")) > F.lit(0.01))
+    rate = F.when(number != "", number.try_cast("decimal(12,6)"))
+    hundredfold = F.col("deal_amount") * F.col("_rate")
+    df = typed.withColumn("_rate", rate).withColumn("expected", (hundredfold / F.lit(100)).cast("decimal(19,4)"))
+    # Compared a hundredfold, so that no division rounds the expected amount.
+    bad = F.col("_rate").isNull() | (F.abs(F.col("commission") * 100 - hundredfold) > 1)
     return df.where(bad).select(
         "source_dir", "source_file", "source_row", "sub_order_id", "deal_amount", "commission_rate",
         "commission", "expected",
@@ -127,8 +128,13 @@ def settlement_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shop: settled lines and the median and 90th-percentile days from receipt to
     settlement (nearest rank)."""
     kept = plan.latest_settlements(C.settlements(spark, tables_dir)).where(F.col("received_at").isNotNull())
-    lag = (F.unix_micros(F.col("settled_at").cast("timestamp")) - F.unix_micros(F.col("received_at").cast("timestamp"))) / F.lit(86_400_000_000.0)
-    df = kept.withColumn("lag", lag.cast("double"))
+
+    def second_of_day(c: str):
+        return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+    # Both times have no zone, so the session's zone and its clock changes play no part.
+    seconds = F.datediff("settled_at", "received_at") * 86_400 + second_of_day("settled_at") - second_of_day("received_at")
+    df = kept.withColumn("lag", seconds / F.lit(86_400.0))
     from tallyline.plans.stats import nearest_rank_percentiles
 
     return nearest_rank_percentiles(df, ["shop"], "lag", {"median_lag": 0.5, "p90_lag": 0.9}, count_name="lines")

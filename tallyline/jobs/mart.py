@@ -111,21 +111,29 @@ def promoter_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.promoter_roster(_enriched(spark, tables_dir))
 
 
+def _published(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Stores a report once, publishes it under its name and returns the stored rows."""
+    out = run_dir(spark, name)
+    report.write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    publish({name: rows}, f"{out}/published")
+    return rows
+
+
 def unmapped_coupons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose coupon has no coupon group, one row per mart row before place joins."""
-    return _enriched(spark, tables_dir).where(F.col("coupon_group").isNull()).select(
-        "order_id", "ordered_at", "discount_detail"
-    )
+    lines = _enriched(spark, tables_dir).where(F.col("coupon_group").isNull())
+    return _published(spark, "unmapped_coupons", lines.select("order_id", "ordered_at", "discount_detail"))
 
 
 def unmapped_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart rows whose corrected place has no province abbreviation."""
-    return build_mart(spark, tables_dir).unmapped_places
+    return _published(spark, "unmapped_places", build_mart(spark, tables_dir).unmapped_places)
 
 
 def unmapped_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart rows whose item and SKU have no product group."""
-    return build_mart(spark, tables_dir).unmapped_products
+    return _published(spark, "unmapped_products", build_mart(spark, tables_dir).unmapped_products)
 
 
 def join_affiliate(spark: SparkSession, tables_dir: str) -> DataFrame:

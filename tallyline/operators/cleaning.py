@@ -142,8 +142,3 @@ def clean_header_name(name: Column | str) -> Column:
     """A header cell with every ', " and ASCII space removed; other characters stay."""
     c = F.col(name) if isinstance(name, str) else name
     return F.regexp_replace(c, "['\" ]", "")
-
-
-def clean_header_text(name: str) -> str:
-    """The same cleaning for a header name held as Python text."""
-    return name.replace("'", "").replace('"', "").replace(" ", "")

@@ -6,12 +6,13 @@ removal (where its result is visible) and the top-1-per-key ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.cells import is_null_cell
 from tallyline.functions.cells import strip_tabs as strip_tab_chars
 from tallyline.functions.parse import parse_time
+from tallyline.functions.sqltext import ident
 from tallyline.functions.paths import download_time, shop_from_dir
 from tallyline.operators.cleaning import (
     distinct_within_file,
@@ -140,15 +141,36 @@ def typed_order_rows(raw: DataFrame, root: str, year: int, dedup: bool = True) -
     return Ingested(good, bad.select(*QUARANTINE_COLUMNS))
 
 
+def _cell_digests() -> dict[str, Column]:
+    """Two hashes of all data cells of a row, nulls told apart from text."""
+    cells = ", ".join(f"coalesce({ident(c)}, '\\u0000')" for c in ORDER_DATA_COLUMNS)
+    return {f"_cells_{seed}": F.expr(f"xxhash64({seed}, {cells})") for seed in (1, 2)}
+
+
+def latest_without_repeats(df: DataFrame, rank: list[Column]) -> DataFrame:
+    """The first row per line by ``rank``, then the greatest row of a file, where a row equal in
+    all data cells to an earlier one of its file doesn't count.
+
+    Only rows that tie for the first place are compared with each other, after a partial
+    ranking before the shuffle, so the whole table is never shuffled for its repeats.
+    """
+    line = Window.partitionBy("sub_order_id")
+    tied = df.withColumn("_place", F.rank().over(line.orderBy(*rank))).where(F.col("_place") == 1)
+    same = Window.partitionBy("sub_order_id", "source_dir", "source_file", "_cells_1", "_cells_2").orderBy("source_row")
+    first = tied.withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") == 1)
+    last = line.orderBy(F.col("source_row").desc_nulls_last())
+    chosen = first.withColumn("_place", F.row_number().over(last)).where(F.col("_place") == 1)
+    return chosen.drop("_place", "_copy", "_cells_1", "_cells_2")
+
+
 def ingest_orders(raw: DataFrame, root: str, year: int) -> Ingested:
     """Latest typed snapshot per order line, plus the quarantined rows.
 
-    In-file repeats need no shuffle of their own here: equal rows rank next to each other and
-    yield the same current line, so only the (small) quarantine is de-duplicated.
+    Rows that repeat an earlier row of their file don't count; see ``latest_without_repeats``.
     """
-    df = derive_file_columns(clean_order_rows(raw, dedup=False), root, year)
+    df = derive_file_columns(clean_order_rows(raw, dedup=False), root, year).withColumns(_cell_digests())
     good, bad = type_and_split(df, ORDER_TYPES)
-    current = latest_per_key(good, ["sub_order_id"], order_rank()).select(*ORDER_STORED_COLUMNS)
+    current = latest_without_repeats(good, order_rank()[:-1]).select(*ORDER_STORED_COLUMNS)
 
     def quarantine() -> DataFrame:
         rejected = distinct_within_file(
@@ -166,16 +188,15 @@ def export_orders(raw: DataFrame, root: str, year: int) -> Ingested:
     Ranking: greatest order ID, download time, then image URL with a null URL above any text,
     then file name and row.
     """
-    df = derive_file_columns(clean_order_rows(raw, dedup=False), root, year)
+    df = derive_file_columns(clean_order_rows(raw, dedup=False), root, year).withColumns(_cell_digests())
     good, bad = type_and_split(df, EXPORT_TYPES)
     rank = [
         F.col("order_id").desc_nulls_last(),
         F.col("downloaded_at").desc_nulls_last(),
         F.col("image_url").desc_nulls_first(),
         F.col("source_file").desc_nulls_last(),
-        F.col("source_row").desc_nulls_last(),
     ]
-    current = latest_per_key(good, ["sub_order_id"], rank).select(*ORDER_DATA_COLUMNS)
+    current = latest_without_repeats(good, rank).select(*ORDER_DATA_COLUMNS)
     return Ingested(current, bad.select(*QUARANTINE_COLUMNS))
 
 

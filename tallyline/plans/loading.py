@@ -140,8 +140,8 @@ class MergedTable:
     """A table kept with one row per key, updated by merging batches.
 
     A merge reads the current version, adds the batch, keeps the best row per key by
-    ``rank`` and writes a new version; the version pointer is written last, so a stopped
-    merge leaves the previous version in place. Applying a batch again changes nothing,
+    ``rank`` and writes a new version. Spark marks a version as complete at the very end, and
+    opening the table finds the newest complete one, so a stopped merge changes nothing. Applying a batch again changes nothing,
     because the best row per key is already there.
     """
 
@@ -150,7 +150,17 @@ class MergedTable:
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
         self.rank = rank
-        self.version = 0
+        self.version = self._latest_version()
+
+    def _latest_version(self) -> int:
+        """The newest version whose write was completed, 0 for a new table."""
+        jvm = self.spark._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.folder)
+        fs = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return 0
+        done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.folder}/v*/_SUCCESS")) or []
+        return max((int(status.getPath().getParent().getName()[1:]) for status in done), default=0)
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/v{version:06d}"
