@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.words import text_slices
 
 # Documents of each class that the classifier is fitted on, and the longest of them in characters.
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 1500
 TRAINING_CHARACTERS = 200_000
 # Passages drawn from the documents of each class.
 TRAINING_PASSAGES = 20_000
