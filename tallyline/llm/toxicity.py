@@ -83,7 +83,7 @@ class _Subwords:
         for bucket, valid in zip(self.buckets, self.valid, strict=True):
             at = np.flatnonzero(valid & (wanted >= 0))
             share = 1 / (self.counts[word[at]] * self.passage_words[passage_of_word[word[at]]])
-            out.append((wanted[at], bucket[at], share))
+            out.append((wanted[at].astype(np.int32), bucket[at], share.astype(np.float32)))
         return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
