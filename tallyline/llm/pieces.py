@@ -25,6 +25,7 @@ _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words remembered by one worker, and the longest of them in characters.
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_CHARACTERS = 40
+NEVER = float("-inf")
 
 codecs.register_error("each-byte", lambda e: ("�", e.start + 1))
 
@@ -73,49 +74,47 @@ class PieceModel:
     def merge(self, text: str) -> list[str]:
         """Merges the best-scored neighbours, the leftmost of equals, until none is a piece."""
         parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.score.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
+        scores = [self.score.get(a + b, NEVER) for a, b in zip(parts[:-1], parts[1:], strict=True)]
+        while scores and (best := max(scores)) > NEVER:
+            at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = self.score.get(parts[at - 1] + parts[at], NEVER)
+            if at < len(scores):
+                scores[at] = self.score.get(parts[at] + parts[at + 1], NEVER)
+        return parts
 
     def _fit(self, left: str, right: str) -> bool:
-        known = self.fits.get((left, right))
-        if known is None:
-            if len(self.fits) > 4 * REMEMBERED_WORDS:
-                self.fits.clear()
-            known = self.merge(left + right) == ([left, right] if left else [right])
-            self.fits[left, right] = known
+        if len(self.fits) > 4 * REMEMBERED_WORDS:
+            self.fits.clear()
+        known = self.merge(left + right) == ([left, right] if left else [right])
+        self.fits[left, right] = known
         return known
 
     def split(self, word: str) -> list[str]:
         """Pieces of a word; a character that is no piece stands alone."""
-        longest = [1] * len(word)
+        lengths = [[1] for _ in word]
         for end, length in self.matcher.iter(word):
-            if length > longest[end - length + 1]:
-                longest[end - length + 1] = length
+            if length > 1:
+                lengths[end - length + 1].append(length)
         failed = bytearray(len(word) + 1)
         parts: list[str] = [""]
-        at, length = 0, longest[0]
+        at, most = 0, len(word)
         while at < len(word):
             left = parts[-1]
-            while length:
-                piece = word[at : at + length]
-                if (length == 1 or piece in self.score) and not failed[at + length] and self._fit(left, piece):
-                    break
-                length -= 1
-            if length:
-                parts.append(piece)
-                at += length
-                length = longest[at] if at < len(word) else 0
+            for length in reversed(lengths[at]):
+                if length <= most and not failed[at + length]:
+                    piece = word[at : at + length]
+                    known = self.fits.get((left, piece))
+                    if known or known is None and self._fit(left, piece):
+                        parts.append(piece)
+                        at, most = at + length, len(word)
+                        break
             else:
                 failed[at] = 1
-                length = len(parts.pop())
-                at -= length
+                most = len(parts.pop())
+                at -= most
         return parts[1:]
 
     def encode_word(self, word: str) -> bytes:
