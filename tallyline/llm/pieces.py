@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -66,9 +67,17 @@ class PieceModel:
         self.whole = {i for i, p in enumerate(proto.pieces) if p.type == kinds.NORMAL}
         self.matcher = ahocorasick.Automaton()
         for piece in whole:
-            self.matcher.add_word(piece, len(piece))
+            self.matcher.add_word(piece, self.ids[piece])
         self.matcher.make_automaton()
-        self.fits: dict[tuple[str, str], bool] = {}
+        # By piece id: the text, its length, and which right neighbours are known to fit. The last
+        # entry is the start of a word. Characters that are no piece follow as they are met.
+        self.texts = [p.piece for p in proto.pieces] + [""]
+        self.lengths = [len(text) for text in self.texts]
+        self.fits: list[dict[int, bool]] = [{} for _ in self.texts]
+        self.start = len(proto.pieces)
+        self.known_pairs = 0
+        self.lone: dict[str, int] = {}
+        self.characters = {piece for piece in whole if len(piece) == 1}
         self.words = _RememberedWords(self)
 
     def merge(self, text: str) -> list[str]:
@@ -85,45 +94,61 @@ class PieceModel:
                 scores[at] = self.score.get(parts[at] + parts[at + 1], NEVER)
         return parts
 
-    def _fit(self, left: str, right: str) -> bool:
-        if len(self.fits) > 4 * REMEMBERED_WORDS:
-            self.fits.clear()
-        known = self.merge(left + right) == ([left, right] if left else [right])
-        self.fits[left, right] = known
-        return known
-
-    def split(self, word: str) -> list[str]:
-        """Pieces of a word; a character that is no piece stands alone."""
-        lengths = [[1] for _ in word]
-        for end, length in self.matcher.iter(word):
-            if length > 1:
-                lengths[end - length + 1].append(length)
+    def _fit(self, left: int, right: int) -> bool:
+        if self.known_pairs >= 4 * REMEMBERED_WORDS:
+            for known in self.fits:
+                known.clear()
+            self.known_pairs = 0
+        texts = [self.texts[x] for x in (left, right) if x != self.start]
+        self.fits[left][right] = fit = self.merge("".join(texts)) == texts
+        self.known_pairs += 1
+        return fit
+
+    def _lone(self, character: str) -> int:
+        """The number under which a character that is no piece stands in a split."""
+        if character not in self.lone:
+            self.lone[character] = len(self.texts)
+            self.texts.append(character)
+            self.lengths.append(1)
+            self.fits.append({})
+        return self.lone[character]
+
+    def split(self, word: str) -> list[int]:
+        """Numbers of a word's pieces; a character that is no piece stands alone."""
+        lengths, fits = self.lengths, self.fits
+        found: list[list[int]] = [[] for _ in word]
+        for end, piece in self.matcher.iter(word):
+            found[end + 1 - lengths[piece]].append(piece)
+        if not self.characters.issuperset(word):
+            for pieces, character in zip(found, word, strict=True):
+                if character not in self.characters:
+                    pieces.insert(0, self._lone(character))
         failed = bytearray(len(word) + 1)
-        parts: list[str] = [""]
-        at, most = 0, len(word)
+        parts: list[int] = []
+        left, at = self.start, 0
         while at < len(word):
-            left = parts[-1]
-            for length in reversed(lengths[at]):
-                if length <= most and not failed[at + length]:
-                    piece = word[at : at + length]
-                    known = self.fits.get((left, piece))
-                    if known or known is None and self._fit(left, piece):
+            known = fits[left]
+            for piece in reversed(found[at]):
+                if not failed[at + lengths[piece]]:
+                    fit = known.get(piece)
+                    if fit or fit is None and self._fit(left, piece):
                         parts.append(piece)
-                        at, most = at + length, len(word)
+                        at += lengths[piece]
+                        left = piece
                         break
             else:
                 failed[at] = 1
-                most = len(parts.pop())
-                at -= most
-        return parts[1:]
+                at -= lengths[parts.pop()]
+                left = parts[-1] if parts else self.start
+        return parts
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a word as 32-bit integers."""
-        ids: list[int] = []
-        for piece in self.split(word):
-            known = self.ids.get(piece)
-            ids += [self.byte_ids[b] for b in piece.encode()] if known is None else [known]
-        return np.array(ids, np.int32).tobytes()
+        ids = self.split(word)
+        if max(ids) > self.start:
+            spelled = ([x] if x < self.start else map(self.byte_ids.get, self.texts[x].encode()) for x in ids)
+            ids = [i for part in spelled for i in part]
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, without begin or end ids."""
