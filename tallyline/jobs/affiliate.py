@@ -138,3 +138,13 @@ def settlement_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tallyline.plans.stats import nearest_rank_percentiles
 
     return nearest_rank_percentiles(df, ["shop"], "lag", {"median_lag": 0.5, "p90_lag": 0.9}, count_name="lines")
+
+
+def commission_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settlements that changed the commission of a line settled before."""
+    return plan.commission_revisions(C.settlements(spark, tables_dir))
+
+
+def shop_monthly_commission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net commission owed per shop and month, to compare with the platform's invoices."""
+    return plan.shop_monthly_commission(C.settlements(spark, tables_dir), C.refunds(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.cells import composite_key as concat_key
@@ -10,6 +10,7 @@ from tallyline.jobs import common as C
 from tallyline.operators import cleaning, lookups, versions
 from tallyline.plans import mart as plan
 from tallyline.plans import places
+from tallyline.plans.periods import file_period
 from tallyline.schemas import PRESENCE_FLAGS
 from tallyline.session import run_dir
 from tallyline.sinks.csv import write_numbered_csv
@@ -34,30 +35,32 @@ def build_mart(spark: SparkSession, tables_dir: str) -> plan.MartResult:
     )
 
 
-def publish_mart(spark: SparkSession, tables_dir: str, out: str) -> dict[str, str]:
-    """Builds the mart, stores it, writes it as one numbered CSV and publishes the four
-    reports. Each stage is written once and read back, so no plan is computed twice and a
+def publish_mart(
+    spark: SparkSession, tables_dir: str, out: str, files: Column | None = None, with_csv: bool = True
+) -> dict[str, str]:
+    """Builds the mart, stores it, writes it as one numbered CSV (``with_csv``) and publishes the
+    four reports. ``files`` is a condition on the export files to use. Each stage is written once and read back, so no plan is computed twice and a
     lost executor costs at most one stage."""
     lk = _lookups(spark, tables_dir)
     # The enriched lines feed both the mart and the coupon report: write them once.
-    _enriched(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/enriched")
+    _enriched(spark, tables_dir, files).write.mode("overwrite").parquet(f"{out}/enriched")
     enriched = spark.read.parquet(f"{out}/enriched")
     result = plan.finish_mart(
         enriched, lk["city_lookup"], lk["place_aliases"], lk["product_lookup"], lk["promoter_lookup"].columns
     )
     result.mart.write.mode("overwrite").parquet(f"{out}/mart")
     mart = spark.read.parquet(f"{out}/mart")
-    csv_path = write_numbered_csv(
-        mart, f"{out}/order.csv", ["ordered_at", "order_id", "sub_order_id"], scratch=f"{out}/_csv_parts"
-    )
+    paths = {"mart": f"{out}/mart"}
+    if with_csv:
+        order = ["ordered_at", "order_id", "sub_order_id"]
+        paths["csv"] = write_numbered_csv(mart, f"{out}/order.csv", order, scratch=f"{out}/_csv_parts")
     reports = {
         "promoter_roster": plan.promoter_roster(mart),
         "unmapped_coupons": result.unmapped_coupons,
         "unmapped_places": mart.where(F.col("province_abbr").isNull()).select("province", "city", "district", "order_id"),
         "unmapped_products": mart.where(F.col("product_group").isNull()).select("item_id", "sku_id", "order_id"),
     }
-    paths = publish(reports, f"{out}/reports")
-    return {"mart": f"{out}/mart", "csv": csv_path, **paths}
+    return paths | publish(reports, f"{out}/reports")
 
 
 def order_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +88,7 @@ def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the four exception reports and returns each one's row count as read back."""
     out = run_dir(spark, "order-reports")
-    paths = publish_mart(spark, tables_dir, out)
+    paths = publish_mart(spark, tables_dir, out, with_csv=False)
     from tallyline.sinks.tables import read_report
 
     counts = None
@@ -97,11 +100,14 @@ def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts
 
 
-def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _enriched(spark: SparkSession, tables_dir: str, files: Column | None = None) -> DataFrame:
     lk = _lookups(spark, tables_dir)
     return cleaning.label_booleans(
         plan.enrich_lines(
-            C.current_lines(spark, tables_dir), C.affiliate(spark, tables_dir), lk["coupon_lookup"], lk["promoter_lookup"]
+            C.current_lines(spark, tables_dir, files),
+            C.affiliate(spark, tables_dir, files),
+            lk["coupon_lookup"],
+            lk["promoter_lookup"],
         )
     )
 
@@ -258,3 +264,14 @@ def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.row_ordinal(rows.select("order_id", "sub_order_id"), order, "position").select(
         "position", "order_id", "sub_order_id"
     )
+
+
+def mart_changes_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that the exports of October and later add to the stored mart or change in it.
+
+    The mart and its reports are published from the earlier files, then again from all files.
+    """
+    out = run_dir(spark, "mart-loads")
+    before = publish_mart(spark, tables_dir, f"{out}/before", files=file_period() < "10", with_csv=False)
+    after = publish_mart(spark, tables_dir, f"{out}/after", with_csv=False)
+    return plan.changed_lines(spark.read.parquet(before["mart"]), spark.read.parquet(after["mart"]))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.jobs import common as C
+from tallyline.plans import followup, places
 from tallyline.plans import mart as mart_plan
-from tallyline.plans import places
+from tallyline.plans import products as product_plan
 from tallyline.schemas import TOTAL_TYPE
 
 
@@ -117,3 +118,36 @@ def approx_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = C.current_lines(spark, tables_dir).where(F.col("item_id").isNotNull())
     counts = lines.groupBy("item_id").agg(F.count(F.lit(1)).cast("double").alias("lines_estimate"))
     return counts.orderBy(F.col("lines_estimate").desc(), F.col("item_id").asc()).limit(20)
+
+
+def stale_open_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines paid but neither shipped nor closed that no download has shown for 30 days."""
+    columns = ["shop", "item_id", "line_status", "paid_at", "shipped_at", "closed_at", "amount_payable"]
+    return followup.stale_open_lines(C.order_snapshots(spark, tables_dir, columns))
+
+
+def month_end_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid lines still unshipped at each month end, per shop."""
+    columns = ["shop", "paid_at", "shipped_at", "closed_at", "amount_payable"]
+    return followup.month_end_backlog(C.order_snapshots(spark, tables_dir, columns))
+
+
+def product_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each product earns after refunds, affiliate commission and purchase cost."""
+    products = C.lookup_table(spark, tables_dir, "product_lookup")
+    return product_plan.product_margin(C.current_lines(spark, tables_dir), C.affiliate(spark, tables_dir), products)
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items that buyers order together, for bundles and cross-selling."""
+    baskets = C.stored(product_plan.order_baskets(C.current_lines(spark, tables_dir)), "baskets")
+    return product_plan.items_bought_together(baskets)
+
+
+def forecast_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each item and SKU expected in the next four weeks, with the product's group."""
+    lines = C.current_lines(spark, tables_dir).select("item_id", "sku_id", "ordered_at", "quantity")
+    expected = product_plan.forecast_demand(C.stored(lines, "ordered-units"))
+    products = C.lookup_table(spark, tables_dir, "product_lookup")
+    groups = products.groupBy("item_id", "sku_id").agg(F.max("product_group").alias("product_group"))
+    return expected.join(groups, ["item_id", "sku_id"], "left")

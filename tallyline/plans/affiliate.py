@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.months import month_name
 from tallyline.operators.versions import latest_per_key
 from tallyline.plans.ingest import settlement_rank
+from tallyline.schemas import TOTAL_TYPE
 
 REFUND_AMOUNTS = ("refunded_deal", "refunded_commission", "refunded_fee")
 NET_COLUMNS = (
@@ -54,3 +56,53 @@ def net_affiliate(settlements: DataFrame, refunds: DataFrame) -> DataFrame:
     per line.
     """
     return net_amounts(join_refunds(latest_settlements(settlements), refunds)).select(*NET_COLUMNS)
+
+
+def commission_revisions(settlements: DataFrame) -> DataFrame:
+    """Settlements whose commission or service fee differs from the line's previous one.
+
+    Of several settlements of a line at one time, the one that the netting would keep counts.
+    """
+    known = settlements.where(F.col("sub_order_id").isNotNull())
+    zero = F.lit(0).cast("decimal(19,2)")
+    kept = latest_per_key(known, ["sub_order_id", "settled_at"], settlement_rank()).select(
+        "sub_order_id",
+        "settled_at",
+        "promoter",
+        F.coalesce("commission", zero).alias("new_commission"),
+        F.coalesce("service_fee", zero).alias("new_service_fee"),
+    )
+    line = Window.partitionBy("sub_order_id").orderBy("settled_at")
+    compared = kept.withColumns(
+        {
+            "previous_settled_at": F.lag("settled_at").over(line),
+            "old_commission": F.lag("new_commission").over(line),
+            "old_service_fee": F.lag("new_service_fee").over(line),
+        }
+    )
+    # The comparison with a line's first settlement is null, which leaves it out.
+    changed = (F.col("old_commission") != F.col("new_commission")) | (F.col("old_service_fee") != F.col("new_service_fee"))
+    return compared.where(changed).select(
+        "sub_order_id", "settled_at", "previous_settled_at", "promoter", "old_commission", "new_commission",
+        "old_service_fee", "new_service_fee",
+    )
+
+
+def shop_monthly_commission(settlements: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Commission per shop and month of settlement, before and after claw-backs.
+
+    A claw-back counts in the month of the settlement that it reduces.
+    """
+    rank = [*settlement_rank(), F.col("shop").desc_nulls_last()]
+    lines = net_amounts(join_refunds(latest_per_key(settlements, ["sub_order_id"], rank), refunds))
+
+    def total(column: str):
+        return F.coalesce(F.sum(column), F.lit(0)).cast(TOTAL_TYPE)
+
+    return lines.groupBy("shop", month_name("settled_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        total("commission").alias("commission"),
+        total("refunded_commission").alias("clawed_back"),
+        total("net_commission").alias("net_commission"),
+        total("net_service_fee").alias("net_service_fee"),
+    )

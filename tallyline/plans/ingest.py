@@ -6,6 +6,8 @@ removal (where its result is visible) and the top-1-per-key ranking.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,22 +149,28 @@ def _cell_digests() -> dict[str, Column]:
     return {f"_cells_{seed}": F.expr(f"xxhash64({seed}, {cells})") for seed in (1, 2)}
 
 
-def latest_without_repeats(df: DataFrame, rank: list[Column]) -> DataFrame:
-    """The first row per line by ``rank``, then the greatest row of a file, where a row equal in
+def latest_without_repeats(df: DataFrame, rank: list[Column], keys: Sequence[str] = ("sub_order_id",)) -> DataFrame:
+    """The first row per key (by default the line) by ``rank``, then the greatest row of a file, where a row equal in
     all data cells to an earlier one of its file doesn't count.
 
     Only rows that tie for the first place are compared with each other, after a partial
     ranking before the shuffle, so the whole table is never shuffled for its repeats.
     """
-    line = Window.partitionBy("sub_order_id")
+    line = Window.partitionBy(*keys)
     tied = df.withColumn("_place", F.rank().over(line.orderBy(*rank))).where(F.col("_place") == 1)
-    same = Window.partitionBy("sub_order_id", "source_dir", "source_file", "_cells_1", "_cells_2").orderBy("source_row")
+    same = Window.partitionBy(*keys, "source_dir", "source_file", "_cells_1", "_cells_2").orderBy("source_row")
     first = tied.withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") == 1)
     last = line.orderBy(F.col("source_row").desc_nulls_last())
     chosen = first.withColumn("_place", F.row_number().over(last)).where(F.col("_place") == 1)
     return chosen.drop("_place", "_copy", "_cells_1", "_cells_2")
 
 
+def ranked_order_rows(raw: DataFrame, root: str, year: int) -> DataFrame:
+    """The typed snapshots among which ``ingest_orders`` chooses, for ``latest_without_repeats``."""
+    df = derive_file_columns(clean_order_rows(raw, dedup=False), root, year).withColumns(_cell_digests())
+    return type_and_split(df, ORDER_TYPES)[0]
+
+
 def ingest_orders(raw: DataFrame, root: str, year: int) -> Ingested:
     """Latest typed snapshot per order line, plus the quarantined rows.
 

@@ -182,3 +182,23 @@ def order_mart(
     """
     enriched = label_booleans(enrich_lines(lines, affiliate, coupons, promoters))
     return finish_mart(enriched, cities, aliases, products, promoters.columns)
+
+
+def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Lines of the mart ``after`` that ``before`` lacks or shows with another status, refund or
+    commission. Copies of a line, which repeated lookup keys make, count once."""
+    watched = ("line_status", "refund_amount", "net_commission")
+
+    def lines(mart: DataFrame, prefix: str) -> DataFrame:
+        return mart.groupBy(F.col("sub_order_id").alias(f"{prefix}_line")).agg(
+            F.lit(True).alias(f"{prefix}_found"), *[F.max(c).alias(f"{prefix}_{c}") for c in watched]
+        )
+
+    both = lines(after, "new").join(lines(before, "old"), F.col("new_line").eqNullSafe(F.col("old_line")), "left")
+    same = F.lit(True)
+    for c in watched:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    change = F.when(F.col("old_found").isNull(), "new").when(~same, "changed")
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        F.col("new_line").alias("sub_order_id"), "change", *[f"{side}_{c}" for c in watched for side in ("old", "new")]
+    )
