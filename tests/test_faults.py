@@ -9,6 +9,7 @@ from tallyline.plans.loading import MergedTable
 from tallyline.schemas import ORDER_COUNT_COLUMNS, ORDER_DATA_COLUMNS
 from tallyline.session import run_dir, tune_session
 from tallyline.sources.csv_tree import read_csv_tree
+from tallyline.streaming import current_lines
 
 
 def test_text_with_a_final_line_break_is_invalid(spark):
@@ -16,19 +17,33 @@ def test_text_with_a_final_line_break_is_invalid(spark):
     assert tuple(df.select(parse_money("m"), parse_count("c"), parse_time("t")).first()) == (None, None, None)
 
 
-def test_repeat_of_an_earlier_row_does_not_become_current(spark):
+def order_rows(spark, statuses, file="OrderExport_01020304.xlsx.csv"):
+    """Snapshots of one line in one file, in row order."""
+
     def row(number, status):
         cells = dict.fromkeys(ORDER_DATA_COLUMNS) | dict.fromkeys(ORDER_COUNT_COLUMNS, "1")
         cells |= {"order_id": "o", "sub_order_id": "s", "line_status": status}
-        return (*(cells[c] for c in ORDER_DATA_COLUMNS), "/root/orders/shop/1", "OrderExport_01020304.xlsx.csv", number)
+        return (*(cells[c] for c in ORDER_DATA_COLUMNS), "/root/orders/shop/1", file, number)
+
+    return spark.createDataFrame([row(*x) for x in enumerate(statuses)], current_lines.raw_order_schema())
+
 
+def test_repeat_of_an_earlier_row_does_not_become_current(spark):
     tune_session(spark)
-    schema = ", ".join(f"{c} string" for c in ORDER_DATA_COLUMNS) + ", source_dir string, source_file string, source_row bigint"
-    raw = spark.createDataFrame([row(0, "A"), row(1, "B"), row(2, "A")], schema)
+    raw = order_rows(spark, "ABA")
     assert [r.line_status for r in ingest.ingest_orders(raw, "/root", 2025).rows.collect()] == ["B"]
     assert [r.line_status for r in ingest.export_orders(raw, "/root", 2025).rows.collect()] == ["B"]
 
 
+def test_stream_ignores_repeats_and_late_files(spark):
+    out = run_dir(spark, "stream")
+    paths = current_lines.StreamPaths(f"{out}/checkpoint", f"{out}/changes", f"{out}/rejected")
+    for raw in (order_rows(spark, "ABA"), order_rows(spark, "C", "OrderExport_01010304.xlsx.csv")):
+        raw.coalesce(1).write.mode("append").parquet(f"{out}/landing")
+        current_lines.start_current_lines(spark, f"{out}/landing", raw.schema, paths, "/root", 2025).awaitTermination()
+        assert [r.line_status for r in current_lines.served_current_lines(spark, paths.changes).collect()] == ["B"]
+
+
 def test_reopened_table_keeps_its_rows(spark):
     folder = run_dir(spark, "merged")
 
