@@ -47,15 +47,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Takes each source to its weight: a document comes as often as it was drawn.
 
-    Copies lie in the order of their output shard and are shuffled within it. The one document
-    of a source that is cut keeps its first words.
+    Copies are whole documents. They lie in the order of their output shard and are shuffled
+    within it.
     """
-    draws = mix_sources(docs).select(F.col("doc_id").alias("drawn_id"), "size", F.explode("draws").alias("draw"))
+    draws = mix_sources(docs, whole_documents=True).select(F.col("doc_id").alias("drawn_id"), F.explode("draws").alias("draw"))
     copies = docs.join(draws, F.col("doc_id").eqNullSafe(F.col("drawn_id")))
-    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = F.array_join(F.slice(words, F.lit(1), F.col("draw.words").cast("int")), " ")
-    copies = copies.withColumn("text", F.when(F.col("draw.words") < F.col("size"), cut).otherwise(F.col("text")))
-    copies = copies.withColumn("n_chars", F.char_length("text").cast("long"))
     return copies.repartition("draw.shard").sortWithinPartitions("draw.shard", "draw.position").select(docs.columns)
 
 

@@ -109,15 +109,22 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def mix_sources(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", seed: int = 1
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+    seed: int = 1,
+    whole_documents: bool = False,
 ) -> DataFrame:
     """(id, source, size, source_size, target, taken, draws) for each row of ``documents``.
 
     ``taken`` is the number of words the mix takes of a document, repeats counted, and
     ``draws`` lists its copies: shard, position within the shard, and words, counted from the
     beginning. Only one document of each source is cut, so that a source yields its target to
-    the word. Equal input and seed give an equal mix. Null texts have no words, rows without a
-    source form a source of their own, and rows that repeat an id are drawn alike.
+    the word. With ``whole_documents`` that document is taken whole or not at all, whichever
+    comes nearer to the target. Equal input and seed give an equal mix. Null texts have no
+    words, rows without a source form a source of their own, and rows that repeat an id are
+    drawn alike.
     """
     sized = stored(
         documents.select(
@@ -156,7 +163,9 @@ def mix_sources(
     mixed = mixed.join(plan, mixed["key"].eqNullSafe(plan["key"])).drop(plan["key"])
     within = Window.partitionBy("source", "block").orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, -1)
     mixed = mixed.withColumn("offset", F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0)))
-    mixed = mixed.withColumn("last", F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("offset"))))
+    room = F.greatest(F.lit(0), F.col("rest") - F.col("offset"))
+    last = F.when(2 * room >= F.col("size"), F.col("size")).otherwise(0) if whole_documents else F.least("size", room)
+    mixed = mixed.withColumn("last", last)
     draws = F.expr(
         "transform(sequence(0L, if(last > 0, passes, passes - 1), 1L), p -> named_struct("
         "'shard', size(filter(bounds, b -> b <= p * blocks + place)), "
