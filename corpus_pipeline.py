@@ -7,7 +7,7 @@ each stage before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.exact_duplicates import add_to_index, open_index
@@ -21,10 +21,16 @@ from tallyline.session import run_dir
 from tallyline.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``ids``; a null id matches a null id."""
-    wanted = ids.select(F.col("doc_id").alias("wanted_id"))
-    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``row``, as ids may repeat or be missing."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
+def _first_of_each(numbered: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """One row for each group of ``groups`` (row, group): the first by ``order``, then by id."""
+    place = F.struct(*order, F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row").alias("place")
+    first = numbered.select("row", place).join(groups, "row").groupBy("group").agg(F.min("place").alias("place"))
+    return numbered.join(first.select("place.row"), "row", "left_semi").drop("row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,14 +40,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group with equal texts."""
+    """Keeps one document of each group with equal texts: the longest, then the smallest id."""
     index = open_index(spark, run_dir(spark, "digest-index"))
-    return _only(docs, add_to_index(docs, index).where("kept"))
+    numbered = _numbered(docs)
+    groups = add_to_index(numbered, index, id_column="row").select("row", F.col("keep_id").alias("group"))
+    return _first_of_each(numbered, groups, -F.coalesce(F.char_length("text"), F.lit(0)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies; a text without words has no copies."""
-    return _only(docs, near_duplicate_groups(docs).where("doc_id <=> component_id"))
+    numbered = _numbered(docs)
+    groups = near_duplicate_groups(numbered, id_column="row").select("row", F.col("component_id").alias("group"))
+    return _first_of_each(numbered, groups)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,9 +60,9 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     Copies are whole documents. They lie in the order of their output shard and are shuffled
     within it.
     """
-    draws = mix_sources(docs, whole_documents=True).select(F.col("doc_id").alias("drawn_id"), F.explode("draws").alias("draw"))
-    copies = docs.join(draws, F.col("doc_id").eqNullSafe(F.col("drawn_id")))
-    return copies.repartition("draw.shard").sortWithinPartitions("draw.shard", "draw.position").select(docs.columns)
+    mixed = mix_sources(docs, whole_documents=True, carried=docs.columns)
+    copies = mixed.select("document", F.explode("draws").alias("draw"))
+    return copies.repartition("draw.shard").sortWithinPartitions("draw.shard", "draw.position").select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ the next draws of each source, and its documents are shuffled within the shard.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -115,6 +117,7 @@ def mix_sources(
     source_column: str = "source",
     seed: int = 1,
     whole_documents: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """(id, source, size, source_size, target, taken, draws) for each row of ``documents``.
 
@@ -123,18 +126,22 @@ def mix_sources(
     beginning. Only one document of each source is cut, so that a source yields its target to
     the word. With ``whole_documents`` that document is taken whole or not at all, whichever
     comes nearer to the target. Equal input and seed give an equal mix. Null texts have no
-    words, rows without a source form a source of their own, and rows that repeat an id are
-    drawn alike.
+    words, rows without a source form a source of their own, and each row is drawn by itself,
+    even if its id repeats or is missing.
+
+    The columns named in ``carried`` come along in a struct ``document``, so that copies can be
+    made of each row without a join.
     """
-    sized = stored(
-        documents.select(
-            F.col(id_column).cast("long").alias("id"),
-            F.col(source_column).alias("source"),
-            count_words(F.col(text_column)).alias("size"),
-            F.pmod(F.xxhash64(id_column, F.lit(seed)), F.lit(BLOCKS)).alias("block"),
-        ),
-        "sizes",
-    )
+    # The text counts in the hash, so that rows without an id are spread over the blocks too.
+    sized = documents.select(
+        F.col(id_column).cast("long").alias("id"),
+        F.col(source_column).alias("source"),
+        count_words(F.col(text_column)).alias("size"),
+        F.xxhash64(id_column, text_column, F.lit(seed)).alias("tag"),
+        *([F.struct(*carried).alias("document")] if carried else []),
+    ).withColumn("block", F.pmod("tag", F.lit(BLOCKS)))
+    if not carried:  # whole documents are read twice rather than written again
+        sized = stored(sized, "sizes")
     blocks = stored(sized.groupBy("source", "block").agg(F.sum("size").alias("words")), "blocks")
     targets = mixing_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")))
     targets = targets.withColumn("passes", F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))).withColumn(
@@ -159,9 +166,9 @@ def mix_sources(
         ),
         "mixing-plan",
     )
-    mixed = sized.withColumn("key", F.struct("source", "block"))
-    mixed = mixed.join(plan, mixed["key"].eqNullSafe(plan["key"])).drop(plan["key"])
-    within = Window.partitionBy("source", "block").orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, -1)
+    # Structs are equal where both lack a source. The window needs no other exchange than the join.
+    mixed = sized.withColumn("key", F.struct("source", "block")).join(plan, "key")
+    within = Window.partitionBy("key").orderBy("tag", "id").rowsBetween(Window.unboundedPreceding, -1)
     mixed = mixed.withColumn("offset", F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0)))
     room = F.greatest(F.lit(0), F.col("rest") - F.col("offset"))
     last = F.when(2 * room >= F.col("size"), F.col("size")).otherwise(0) if whole_documents else F.least("size", room)
@@ -169,7 +176,7 @@ def mix_sources(
     draws = F.expr(
         "transform(sequence(0L, if(last > 0, passes, passes - 1), 1L), p -> named_struct("
         "'shard', size(filter(bounds, b -> b <= p * blocks + place)), "
-        f"'position', xxhash64({seed}, id, p), 'words', if(p < passes, size, last)))"
+        f"'position', xxhash64({seed}, tag, p), 'words', if(p < passes, size, last)))"
     )
     return mixed.select(
         F.col("id").alias(id_column),
@@ -179,4 +186,5 @@ def mix_sources(
         "target",
         (F.col("passes") * F.col("size") + F.col("last")).alias("taken"),
         F.when((F.col("last") > 0) | (F.col("passes") > 0), draws).otherwise(F.array()).alias("draws"),
+        *(["document"] if carried else []),
     )

@@ -26,3 +26,24 @@ def test_mix_emits_whole_documents_near_the_targets(spark):
         words[r.source] += len(r.text.split())
     targets = {r.source: r.target for r in mix_sources(docs).collect()}
     assert all(abs(words[s] - target) <= 901 for s, target in targets.items())
+
+
+def test_repeated_and_missing_ids(spark):
+    # Made-up texts.
+    long = [f"{x}{k}" for x in "ab" for k in range(60)]
+    near = " ".join([*long[:-1], "end"])
+    long = " ".join(long)
+    rows = [document(1, "one text")] * 6 + [document(None, "no id")] * 5 + [document(None, "no  id "), document(1, "other text")]
+    rows += [document(7, long), document(1, near), document(None, near + " more"), document(None, "x " + long), document(None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    single = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    expected = {(r[0], r[1]) for r in rows} - {(None, "no id")}
+    assert Counter((r.doc_id, r.text) for r in single.collect()) == Counter(expected)
+    apart = corpus_pipeline.drop_near_copies(spark, single, "")
+    expected -= {(7, long), (None, near + " more"), (None, "x " + long)}
+    assert Counter((r.doc_id, r.text) for r in apart.collect()) == Counter(expected)
+    assert apart.columns == single.columns == docs.columns
+    copies = Counter((r.doc_id, r.text) for r in corpus_pipeline.mix(spark, docs, "").collect())
+    given = Counter((r[0], r[1]) for r in rows)
+    assert copies and all(n <= 3 * given[key] for key, n in copies.items())
+    assert sum(n * len((text or "").split()) for (_, text), n in copies.items()) == sum(len((r[1] or "").split()) for r in rows)
