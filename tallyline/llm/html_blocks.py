@@ -71,8 +71,9 @@ def page_blocks(html: str) -> list[Block]:
                     pass
                 links = sum(x == "a" for x, _ in stack)
         elif name in _HIDDEN:
-            end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+            if name != "svg" or not rest.endswith("/"):  # HTML's own elements can't close themselves
+                end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(html, at)
+                at = end.end() if end else len(html)
         elif name not in _ALONE and not rest.endswith("/"):
             if name in _SIBLINGS:
                 for i in range(len(stack) - 1, -1, -1):

@@ -115,6 +115,8 @@ def test_page_text_keeps_the_article(spark):
     assert [found[i] for i in (10, 11, 12, 13)] == [""] * 4 and len(found) == 8
     assert extract_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
     assert [b.text for b in page_blocks("a<p>b</i>c</p><ul><li>d<li>e</ul>")] == ["a", "bc", "d", "e"]
+    icons = "<p>a</p><svg class=icon /><p>b</p><svg><text>c</text></svg><p>d</p><SVG/><p>e</p><script src=x />f</script><p>g</p>"
+    assert [b.text for b in page_blocks(icons)] == ["a", "b", "d", "e", "g"]
 
 
 def test_url_rules(spark):
