@@ -69,8 +69,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, id_column: str = "
 
     Component x counts as floor(64 * x), and the score is the inner product, exact up to 2**53.
     Ties go to the smaller id; a query with fewer candidates gets all. Left out are rows
-    without an id and vectors that are null, hold null or non-finite components, or are
-    shorter than the longest. Rows that repeat an id count as candidates of their own.
+    without an id and vectors that are null, hold null or non-finite components, or differ
+    from the most frequent length. Rows that repeat an id count as candidates of their own.
     """
     sound = vectors.where(
         F.col(id_column).isNotNull()
@@ -81,10 +81,12 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, id_column: str = "
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
         F.transform(vector_column, lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("vector"),
     )
-    width = sound.agg(F.max(F.size("vector"))).first()[0]
+    lengths = sound.groupBy(F.size("vector").alias("width")).count().where("width > 0")
+    usual = lengths.orderBy(F.desc("count"), F.desc("width")).first()
     empty = sound.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    if not width:
+    if not usual:
         return empty
+    width = usual["width"]
     sound = sound.where(F.size("vector") == width)
     chosen = sound.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(PIVOTS).collect()
     pivots = np.array([row[0] for row in chosen])

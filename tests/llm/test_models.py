@@ -68,7 +68,7 @@ def test_top_matches_equal_all_scores(spark):
     rng = np.random.default_rng(3)
     rows = [(i, (rng.normal(size=6) * 0.3).tolist()) for i in range(300)]
     rows += [(300 + i, rows[5][1]) for i in range(40)]
-    odd = [(900, None), (901, [0.1, None, 0.0, 0.0, 0.0, 0.0]), (902, [math.nan] * 6), (903, [math.inf] * 6), (904, [1.0]), (None, rows[0][1])]
+    odd = [(900, None), (901, [0.1, None, 0.0, 0.0, 0.0, 0.0]), (902, [math.nan] * 6), (903, [math.inf] * 6), (904, [1.0]), (905, [1.0] * 7), (906, []), (None, rows[0][1])]
     df = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>")
     found = top_matches(df, F.col("vec_id") % 20 == 0, 20).collect()
     whole = {i: [math.floor(64 * x) for x in v] for i, v in rows}
