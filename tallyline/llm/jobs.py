@@ -17,6 +17,7 @@ from tallyline.llm.source_mix import mix_sources
 from tallyline.llm.top_matches import top_matches
 from tallyline.llm.toxicity import fit_toxicity, score_toxicity
 from tallyline.llm.url_filter import Rule, judge_urls
+from tallyline.llm.web_archive import page_payloads, read_archive, write_archive
 from tallyline.session import run_dir
 from tallyline.sources.tables import read_table
 
@@ -106,3 +107,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document from its text, its source and its language there."""
     scored = score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), ~held_out())
     return scored.select("*", held_out().alias("held_out"), (F.col("quality") >= GOOD_FROM).alias("kept"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload and record type of every web page, as read back from web archives of them."""
+    path = run_dir(spark, "web-archive")
+    write_archive(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"), path)
+    return page_payloads(read_archive(spark, path))

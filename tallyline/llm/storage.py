@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from tallyline.session import run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Writes ``df`` once below the shared checkpoint folder and reads it back.
 
     Later steps then neither repeat the work nor depend on an executor that may be lost.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
