@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.exact_duplicates import add_to_index, open_index
+from tallyline.llm.lexical_search import rank_documents
 from tallyline.llm.near_duplicates import near_duplicate_groups
 from tallyline.llm.page_text import extract_text
 from tallyline.llm.pieces import decode_ids, encode_texts
@@ -114,3 +115,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_dir(spark, "web-archive")
     write_archive(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"), path)
     return page_payloads(read_archive(spark, path))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find leaked ones."""
+    items = read_table(spark, tables_dir, "benchmark").select("item_id", "text")
+    return rank_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), items, k=20)

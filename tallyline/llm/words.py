@@ -19,6 +19,8 @@ SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# All of ASCII but letters and digits.
+PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _LETTERS = np.random.default_rng(20250101).integers(1, 2**63, 256, dtype=np.uint64)
 _FOLDED = _LETTERS.copy()
 _FOLDED[65:91] = _LETTERS[97:123]
@@ -62,12 +64,13 @@ def _prefix_sums(values: np.ndarray) -> np.ndarray:
     return sums
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
+def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, separators: np.ndarray = _SPACE) -> Words:
     """Words of the texts that lie in ``data`` from offsets[i] to offsets[i + 1].
 
-    ``fold_case`` gives words that differ only in the case of A-Z the same hash.
+    ``fold_case`` gives words that differ only in the case of A-Z the same hash. ``separators``
+    tells for each byte whether it ends a word.
     """
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     follows = np.zeros(len(data) + 1, bool)
     follows[1:] = inside
     follows[offsets] = False
