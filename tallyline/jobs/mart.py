@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.cells import composite_key as concat_key
@@ -10,7 +10,9 @@ from tallyline.jobs import common as C
 from tallyline.operators import cleaning, lookups, versions
 from tallyline.plans import mart as plan
 from tallyline.plans import places
+from tallyline.plans.export_store import ExportStore
 from tallyline.plans.periods import file_period
+from tallyline.plans.stored_mart import StoredMart, remapped_values
 from tallyline.schemas import PRESENCE_FLAGS
 from tallyline.session import run_dir
 from tallyline.sinks.csv import write_numbered_csv
@@ -36,14 +38,23 @@ def build_mart(spark: SparkSession, tables_dir: str) -> plan.MartResult:
 
 
 def publish_mart(
-    spark: SparkSession, tables_dir: str, out: str, files: Column | None = None, with_csv: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    out: str,
+    with_csv: bool = True,
+    lines: DataFrame | None = None,
+    affiliate: DataFrame | None = None,
 ) -> dict[str, str]:
     """Builds the mart, stores it, writes it as one numbered CSV (``with_csv``) and publishes the
-    four reports. ``files`` is a condition on the export files to use. Each stage is written once and read back, so no plan is computed twice and a
-    lost executor costs at most one stage."""
+    four reports.
+
+    ``lines`` and ``affiliate`` are the current order lines and the net affiliate table where
+    they are kept elsewhere; otherwise they come from the exports. Each stage is written once and
+    read back, so no plan is computed twice and a lost executor costs at most one stage.
+    """
     lk = _lookups(spark, tables_dir)
     # The enriched lines feed both the mart and the coupon report: write them once.
-    _enriched(spark, tables_dir, files).write.mode("overwrite").parquet(f"{out}/enriched")
+    _enriched(spark, tables_dir, lines, affiliate).write.mode("overwrite").parquet(f"{out}/enriched")
     enriched = spark.read.parquet(f"{out}/enriched")
     result = plan.finish_mart(
         enriched, lk["city_lookup"], lk["place_aliases"], lk["product_lookup"], lk["promoter_lookup"].columns
@@ -100,12 +111,14 @@ def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts
 
 
-def _enriched(spark: SparkSession, tables_dir: str, files: Column | None = None) -> DataFrame:
+def _enriched(
+    spark: SparkSession, tables_dir: str, lines: DataFrame | None = None, affiliate: DataFrame | None = None
+) -> DataFrame:
     lk = _lookups(spark, tables_dir)
     return cleaning.label_booleans(
         plan.enrich_lines(
-            C.current_lines(spark, tables_dir, files),
-            C.affiliate(spark, tables_dir, files),
+            C.current_lines(spark, tables_dir) if lines is None else lines,
+            C.affiliate(spark, tables_dir) if affiliate is None else affiliate,
             lk["coupon_lookup"],
             lk["promoter_lookup"],
         )
@@ -266,12 +279,56 @@ def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def mart_changes_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines that the exports of October and later add to the stored mart or change in it.
+def _export_store(spark: SparkSession, tables_dir: str, out: str) -> tuple[ExportStore, dict[str, DataFrame]]:
+    """An empty store below ``out``, and the raw rows of the three export tables."""
+    raw = {"orders": C.raw_orders, "settlements": C.raw_settlements, "refunds": C.raw_disputes}
+    exports = {name: read(spark, tables_dir) for name, read in raw.items()}
+    return ExportStore(spark, f"{out}/exports", C.EXPORT_ROOT, C.DOWNLOAD_YEAR), exports
+
 
-    The mart and its reports are published from the earlier files, then again from all files.
+def _before_october(exports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: rows.where(file_period() < "10") for name, rows in exports.items()}
+
+
+def load_new_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every row when the exports were loaded in two runs, file by file.
+
+    The second run is given all files and loads those of October and later.
     """
+    store, exports = _export_store(spark, tables_dir, run_dir(spark, "export-loads"))
+    store.load(_before_october(exports))
+    store.load(exports)
+    columns = ["run", "rows_read", "dropped", "rejected", "outranked", "appended"]
+    return store.files().select("table_name", "source_dir", "source_file", *columns)
+
+
+def mart_changes_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that the exports of October and later add to the stored mart or change in it."""
     out = run_dir(spark, "mart-loads")
-    before = publish_mart(spark, tables_dir, f"{out}/before", files=file_period() < "10", with_csv=False)
-    after = publish_mart(spark, tables_dir, f"{out}/after", with_csv=False)
-    return plan.changed_lines(spark.read.parquet(before["mart"]), spark.read.parquet(after["mart"]))
+    store, exports = _export_store(spark, tables_dir, out)
+    mart = StoredMart(store, f"{out}/mart")
+    store.load(_before_october(exports))
+    mart.update(_lookups(spark, tables_dir))
+    store.load(exports)
+    return plan.changed_lines(*mart.update(_lookups(spark, tables_dir)))
+
+
+def mart_changes_after_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups and places that change in the stored mart when missing lookup entries are added.
+
+    The first lookup tables lack the products listed since October 2024, the coupons issued
+    since October 2025 and the aliases of new districts (新区).
+    """
+    out = run_dir(spark, "mart-mappings")
+    store, exports = _export_store(spark, tables_dir, out)
+    mart = StoredMart(store, f"{out}/mart")
+    store.load(exports)
+    complete = _lookups(spark, tables_dir)
+    missing = {
+        "product_lookup": F.col("listed_on") >= "2024-10-01",
+        "coupon_lookup": F.col("issued_at") >= "2025-10-01",
+        "place_aliases": F.col("provincial_city").endswith("新区"),
+    }
+    first = {name: table.where(~F.coalesce(missing[name], F.lit(False))) if name in missing else table for name, table in complete.items()}
+    mart.update(first)
+    return remapped_values(*mart.update(complete))

@@ -111,6 +111,12 @@ def type_and_split(df: DataFrame, spec: TypeSpec) -> tuple[DataFrame, DataFrame]
     return good, bad
 
 
+def type_and_mark(df: DataFrame, spec: TypeSpec) -> DataFrame:
+    """All rows typed, each cell parsed once; ``reject_reason`` is null where every cell fits."""
+    marked = _typed_once(df, spec).withColumn(REJECT_COLUMN, _reason(spec))
+    return marked.drop(*[_raw_null(c) for c in spec.casts()])
+
+
 def cell_failures(df: DataFrame, spec: TypeSpec, id_columns: Sequence[str]) -> DataFrame:
     """One row per failing cell: the id columns, column_name, value (raw text) and reason."""
     typed = _typed_once(df.select(*id_columns, *[F.col(c).alias(f"_raw_{c}") for c in spec.casts()], *spec.casts()), spec)

@@ -23,7 +23,7 @@ from tallyline.operators.cleaning import (
     require_values,
     strip_tabs,
 )
-from tallyline.operators.typing import REJECT_COLUMN, TypeSpec, rejected_raw, type_and_split
+from tallyline.operators.typing import REJECT_COLUMN, TypeSpec, rejected_raw, type_and_mark, type_and_split
 from tallyline.operators.versions import latest_per_key
 from tallyline.schemas import (
     DISPUTE_DATA_COLUMNS,
@@ -160,7 +160,7 @@ def latest_without_repeats(df: DataFrame, rank: list[Column], keys: Sequence[str
     tied = df.withColumn("_place", F.rank().over(line.orderBy(*rank))).where(F.col("_place") == 1)
     same = Window.partitionBy(*keys, "source_dir", "source_file", "_cells_1", "_cells_2").orderBy("source_row")
     first = tied.withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") == 1)
-    last = line.orderBy(F.col("source_row").desc_nulls_last())
+    last = line.orderBy(F.col("source_row").desc_nulls_last(), F.col("source_dir").desc_nulls_last())
     chosen = first.withColumn("_place", F.row_number().over(last)).where(F.col("_place") == 1)
     return chosen.drop("_place", "_copy", "_cells_1", "_cells_2")
 
@@ -190,6 +190,24 @@ def ingest_orders(raw: DataFrame, root: str, year: int) -> Ingested:
     return Ingested(current, quarantine)
 
 
+def marked_rows(dataset: str, raw: DataFrame, root: str, year: int) -> DataFrame:
+    """The rows of ``dataset`` (orders, settlements or refunds) after the row rules, typed once.
+
+    ``reject_reason`` tells rows that can't be typed. Rows that repeat an earlier one of their
+    file agree with it in ``_cells_1`` and ``_cells_2``.
+    """
+    if dataset == "orders":
+        df = derive_file_columns(clean_order_rows(raw, dedup=False), root, year).withColumns(_cell_digests())
+        return type_and_mark(df, ORDER_TYPES)
+    if dataset == "settlements":
+        df, spec = clean_affiliate_rows(raw, SETTLEMENT_DATA_COLUMNS, ["settled_at", "promoter"]), SETTLEMENT_TYPES
+    else:
+        df, spec = clean_affiliate_rows(raw, DISPUTE_DATA_COLUMNS, ["completed_at"]), DISPUTE_TYPES
+    # Repeats are gone, so each row stands for itself.
+    itself = {"shop": shop_from_dir(F.col("source_dir"), root), "_cells_1": F.col("source_row"), "_cells_2": F.lit(0)}
+    return type_and_mark(df.withColumns(itself), spec)
+
+
 def export_orders(raw: DataFrame, root: str, year: int) -> Ingested:
     """Latest snapshot per line with all 56 source columns typed, for hand-off.
 

@@ -7,6 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the cluster's file system has something at ``path``."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Appends ``df`` to the Parquet table at ``path``, creating it on first use.
 
