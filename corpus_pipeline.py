@@ -21,48 +21,59 @@ from tallyline.session import run_dir
 from tallyline.sources.tables import read_table
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row in ``row``, as ids may repeat or be missing."""
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+def _free_name(docs: DataFrame, name: str) -> str:
+    """A name like ``name`` that no column of ``docs`` has."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
-def _first_of_each(numbered: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, as ids may repeat or be missing, and its column."""
+    row = _free_name(docs, "row")
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
+def _first_of_each(numbered: DataFrame, row: str, groups: DataFrame, *order: Column) -> DataFrame:
     """One row for each group of ``groups`` (row, group): the first by ``order``, then by id."""
-    place = F.struct(*order, F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row").alias("place")
-    first = numbered.select("row", place).join(groups, "row").groupBy("group").agg(F.min("place").alias("place"))
-    return numbered.join(first.select("place.row"), "row", "left_semi").drop("row")
+    place = F.struct(*order, F.col("doc_id").isNull().alias("unnamed"), "doc_id", row).alias("place")
+    first = numbered.select(row, place).join(groups, row).groupBy("group").agg(F.min("place").alias("place"))
+    return numbered.join(first.select(f"place.{row}"), row, "left_semi").drop(row)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the classifier calls toxic."""
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"), ~held_out())
-    return score_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    score = _free_name(docs, "toxicity")
+    return score_toxicity(docs, model, score_column=score).where(F.col(score) < TOXIC_FROM).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group with equal texts: the longest, then the smallest id."""
     index = open_index(spark, run_dir(spark, "digest-index"))
-    numbered = _numbered(docs)
-    groups = add_to_index(numbered, index, id_column="row").select("row", F.col("keep_id").alias("group"))
-    return _first_of_each(numbered, groups, -F.coalesce(F.char_length("text"), F.lit(0)))
+    numbered, row = _numbered(docs)
+    groups = add_to_index(numbered, index, id_column=row).select(row, F.col("keep_id").alias("group"))
+    return _first_of_each(numbered, row, groups, -F.coalesce(F.char_length("text"), F.lit(0)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies; a text without words has no copies."""
-    numbered = _numbered(docs)
-    groups = near_duplicate_groups(numbered, id_column="row").select("row", F.col("component_id").alias("group"))
-    return _first_of_each(numbered, groups)
+    numbered, row = _numbered(docs)
+    groups = near_duplicate_groups(numbered, id_column=row).select(row, F.col("component_id").alias("group"))
+    return _first_of_each(numbered, row, groups)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Takes each source to its weight: a document comes as often as it was drawn.
 
-    Copies are whole documents. They lie in the order of their output shard and are shuffled
-    within it.
+    Copies are whole documents. Each output file holds parts of some shards, shuffled within
+    the shard; as positions are random, so are the parts.
     """
     mixed = mix_sources(docs, whole_documents=True, carried=docs.columns)
     copies = mixed.select("document", F.explode("draws").alias("draw"))
-    return copies.repartition("draw.shard").sortWithinPartitions("draw.shard", "draw.position").select("document.*")
+    part = F.shiftright("draw.position", 60)
+    return copies.repartition("draw.shard", part).sortWithinPartitions("draw.shard", "draw.position").select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -24,11 +24,12 @@ from tallyline.llm.words import PUNCTUATION, split_words, text_slices
 SLOTS = 1 << 22
 # Norms within a bucket differ by a factor of at most 2 ** (1 / NORM_STEPS).
 NORM_STEPS = 8
-BUCKET_TERMS = 1 << 20
+BUCKET_TERMS = 1 << 18
 BLOCK_QUERIES = 50_000
 # One document in this many takes part in the first search.
 FIRST_SEARCH = 32
 
+_BUCKETS = "array<struct<bucket: int, norm: double, parts: int>>"
 _COUNTS = "id long, n long, terms array<long>, counts array<int>"
 
 
@@ -121,6 +122,9 @@ def _search(queries: pa.Table, documents: pa.Table, k: int) -> pa.Table:
             for term, factor in zip(own[:needed].tolist(), weight[:needed].tolist(), strict=True):
                 part = slice(term_at[term], term_at[term + 1])
                 scores[term_rows[part]] += factor * term_impacts[part]
+            if len(scores) > k:
+                # The k best sums so far belong to documents that reach at least as much.
+                threshold = max(threshold, int(np.partition(scores, -k)[-k]))
             bound = scores + np.minimum(rest[needed], rest_norm[needed] * norms)
             left = np.flatnonzero((scores > 0) & (bound >= threshold))
             if not len(left):
@@ -141,16 +145,15 @@ def _best(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """(query, doc_id, score, rank): the best of all buckets for each query."""
     sizes = vectors.groupBy("bucket").agg(F.sum(F.size("terms")).alias("terms"), F.max("norm").alias("norm")).collect()
     # One row for each step of the norm, of which there are a few hundred at most.
-    parts = {row.bucket: -(-row.terms // BUCKET_TERMS) for row in sizes}
-    spark = vectors.sparkSession
-    buckets = spark.createDataFrame([(row.bucket, float(row.norm), parts[row.bucket]) for row in sizes], "bucket int, norm double, parts int")
+    buckets = [(row.bucket, float(row.norm), -(-row.terms // BUCKET_TERMS)) for row in sizes]
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-    # The table of buckets is as small, so each query meets all of them.
-    near = queries.join(F.broadcast(buckets), F.col("query_norm") * F.col("norm") >= F.col("threshold"))
+    listed = F.array(*[F.struct(*map(F.lit, bucket)) for bucket in buckets]).cast(_BUCKETS)
+    fit = F.filter(listed, lambda bucket: F.col("query_norm") * bucket.norm >= F.col("threshold"))
+    near = queries.select("*", F.inline(fit))
     near = near.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int"))
     near = near.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    placed = vectors.join(F.broadcast(buckets.select("bucket", "parts")), "bucket")
-    placed = placed.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    own = F.filter(listed, lambda bucket: bucket.bucket == F.col("bucket"))
+    placed = vectors.withColumn("part", F.pmod(F.xxhash64("id"), own[0].parts).cast("int"))
     placed = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     key = ["bucket", "part", "block"]
     found = (

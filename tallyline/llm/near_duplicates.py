@@ -23,7 +23,7 @@ BAND_ROWS = 4
 FIRST_BANDS = 4
 # A block of a bucket that one task compares: so many documents or shingles on average.
 BLOCK_DOCUMENTS = 4096
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -19,8 +19,10 @@ from tallyline.llm.storage import stored
 
 # A source is used at most so many times.
 MOST_PASSES = 3
-BLOCKS = 1024
-SHARDS = 16
+# Shards double with the documents, from this many on; each source has so many blocks for each.
+LEAST_SHARDS = 16
+SHARD_DOCUMENTS = 1 << 20
+SHARD_BLOCKS = 64
 
 
 def count_words(text: Column) -> Column:
@@ -132,6 +134,9 @@ def mix_sources(
     The columns named in ``carried`` come along in a struct ``document``, so that copies can be
     made of each row without a join.
     """
+    shards, count = LEAST_SHARDS, documents.count()
+    while shards * SHARD_DOCUMENTS < count:
+        shards *= 2
     # The text counts in the hash, so that rows without an id are spread over the blocks too.
     sized = documents.select(
         F.col(id_column).cast("long").alias("id"),
@@ -139,7 +144,7 @@ def mix_sources(
         count_words(F.col(text_column)).alias("size"),
         F.xxhash64(id_column, text_column, F.lit(seed)).alias("tag"),
         *([F.struct(*carried).alias("document")] if carried else []),
-    ).withColumn("block", F.pmod("tag", F.lit(BLOCKS)))
+    ).withColumn("block", F.pmod("tag", F.lit(SHARD_BLOCKS * shards)))
     if not carried:  # whole documents are read twice rather than written again
         sized = stored(sized, "sizes")
     blocks = stored(sized.groupBy("source", "block").agg(F.sum("size").alias("words")), "blocks")
@@ -159,10 +164,16 @@ def mix_sources(
     quotas = placed.groupBy("source").agg(
         (F.max(F.col("passes") * F.col("blocks")) + F.count_if(F.col("before") < F.col("rest"))).alias("draws")
     )
-    bounds = split_quotas(quotas, SHARDS, seed).withColumnRenamed("source", "of_source")
+    bounds = split_quotas(quotas, shards, seed).withColumnRenamed("source", "of_source")
     plan = stored(
         placed.join(bounds, F.col("source").eqNullSafe(F.col("of_source"))).select(
-            F.struct("source", "block").alias("key"), "source_size", "target", "passes", "rest", "before", "place", "blocks", "bounds"
+            F.struct("source", "block").alias("key"),
+            "source_size",
+            "target",
+            "passes",
+            "rest",
+            "before",
+            F.expr("transform(sequence(0L, passes), p -> size(filter(bounds, b -> b <= p * blocks + place)))").alias("shards"),
         ),
         "mixing-plan",
     )
@@ -175,7 +186,7 @@ def mix_sources(
     mixed = mixed.withColumn("last", last)
     draws = F.expr(
         "transform(sequence(0L, if(last > 0, passes, passes - 1), 1L), p -> named_struct("
-        "'shard', size(filter(bounds, b -> b <= p * blocks + place)), "
+        "'shard', shards[int(p)], "
         f"'position', xxhash64({seed}, tag, p), 'words', if(p < passes, size, last)))"
     )
     return mixed.select(

@@ -218,17 +218,19 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, usable: Column) -> Tox
     return ToxicityModel.fit(rows["text"].to_pylist(), rows["toxic"].to_numpy().astype(np.int64), share)
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """``documents`` with a column toxicity, from 0 to 1. Null and blank texts get a low constant.
+def score_toxicity(
+    documents: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = "toxicity"
+) -> DataFrame:
+    """``documents`` with the toxicity of each in ``score_column``, from 0 to 1. Null and blank texts get a low constant.
 
     A column of that name is replaced; all others pass unchanged.
     """
-    held = documents.drop("toxicity")
+    held = documents.drop(score_column)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(text_column))
-            yield batch.append_column("toxicity", pa.array(shared.value.scores(column), pa.float64()))
+            yield batch.append_column(score_column, pa.array(shared.value.scores(column), pa.float64()))
 
-    return held.mapInArrow(score, held.withColumn("toxicity", F.lit(0.0)).schema)
+    return held.mapInArrow(score, held.withColumn(score_column, F.lit(0.0)).schema)

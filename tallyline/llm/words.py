@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed in slices of about this many bytes, which keeps the arrays in the CPU cache.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -55,7 +55,7 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2**64, at least n of each."""
-    return _power_tables(1 << max(20, int(n).bit_length()))
+    return _power_tables(1 << max(18, int(n).bit_length()))
 
 
 def _prefix_sums(values: np.ndarray) -> np.ndarray:

@@ -47,3 +47,16 @@ def test_repeated_and_missing_ids(spark):
     given = Counter((r[0], r[1]) for r in rows)
     assert copies and all(n <= 3 * given[key] for key, n in copies.items())
     assert sum(n * len((text or "").split()) for (_, text), n in copies.items()) == sum(len((r[1] or "").split()) for r in rows)
+
+
+def test_extra_columns_pass_unchanged(spark, sf0001):
+    columns = ["toxicity", "row", "ROW_", "group", "place", "key"]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(50)
+    for column in columns:
+        docs = docs.withColumn(column, docs.doc_id.cast("string"))
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix):
+        found = stage(spark, docs, sf0001)
+        assert found.columns == docs.columns
+        rows = found.collect()
+        assert rows and all(row[column] == str(row.doc_id) for row in rows for column in columns)
+        assert stage(spark, docs.where("false"), sf0001).count() == 0
