@@ -42,6 +42,8 @@ JOB_SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Texts may be long, and a Python worker holds a batch of them several times over.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
