@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.storage import stored
+from tallyline.sinks.tables import path_exists
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -19,12 +20,18 @@ WHITE_SPACE = " \t\n\v\f\r"
 def open_index(spark: SparkSession, path: str, buckets: int = 64) -> str:
     """Name of the table over the digest index in the folder ``path``, new or filled before.
 
-    An index must always be opened with the number of buckets that it was made with.
+    An index keeps the number of buckets that it was made with, noted in ``<path>-buckets``;
+    ``buckets`` only counts for a new one.
     """
+    noted = f"{path.rstrip('/')}-buckets"
+    if path_exists(spark, noted):
+        buckets = spark.read.parquet(noted).first()["buckets"]
+    else:
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(noted)
     name = f"digest_index_{uuid.uuid4().hex[:12]}"
     place = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE {name} (digest STRING, keep_id BIGINT) USING parquet "
+        f"CREATE TABLE {name} (digest STRING, keep_id BIGINT, batch STRING) USING parquet "
         f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{place}'"
     )
     return name
@@ -35,7 +42,9 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, ""), 256)
 
 
-def add_to_index(documents: DataFrame, index: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def add_to_index(
+    documents: DataFrame, index: str, id_column: str = "doc_id", text_column: str = "text", batch_name: str | None = None
+) -> DataFrame:
     """(id, keep_id, group_size, kept, text_sha256) for each row; appends new texts to ``index``.
 
     Texts are equal when they differ in white space only. Of equal texts the one with the most
@@ -43,6 +52,9 @@ def add_to_index(documents: DataFrame, index: str, id_column: str = "doc_id", te
     has as many. Texts that an earlier batch brought are dropped in favour of ``keep_id`` from
     then. ``group_size`` counts the equal texts of this batch. Rows that repeat both id and
     text are one document and get one verdict.
+
+    A batch with a ``batch_name`` may be added again, after a job that died, and gets the same
+    verdicts: texts that it brought itself still count as new.
     """
     spark = documents.sparkSession
     digests = stored(
@@ -61,10 +73,13 @@ def add_to_index(documents: DataFrame, index: str, id_column: str = "doc_id", te
         "batch-digests",
     ).select("digest", F.col("best.id").alias("keep_id"), "group_size")
     buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()["data_type"])
-    known = spark.table(index).hint("merge")
+    label = batch_name or uuid.uuid4().hex
+    held = spark.table(index).hint("merge")
+    known = held.where(F.col("batch") != label).drop("batch") if batch_name else held.drop("batch")
     new = stored(batch.join(known, "digest", "left_anti").withColumn("new", F.lit(True)), "new-digests")
     old = stored(batch.drop("keep_id").join(known, "digest").withColumn("new", F.lit(False)), "known-digests")
-    new.select("digest", "keep_id").repartition(buckets, "digest").write.insertInto(index)
+    missing = new.join(held.where(F.col("batch") == label), "digest", "left_anti") if batch_name else new
+    missing.select("digest", "keep_id", F.lit(label)).repartition(buckets, "digest").write.insertInto(index)
     verdicts = new.unionByName(old)
     return digests.join(verdicts, "digest").select(
         F.col("id").alias(id_column),

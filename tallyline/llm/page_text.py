@@ -24,6 +24,8 @@ from tallyline.llm.words import split_words
 SAMPLE_PAGES = 200
 SAMPLE_CHARACTERS = 100_000
 LAYOUTS = 1200
+# Blocks that are labelled together, counting each page as long as the longest.
+BLOCKS_AT_ONCE = 1 << 15
 NAMES, WORDS, WIDTH, HIDDEN = 4096, 1024, 12, 16
 
 # How pages name the element around each part; the first names are elements of their own.
@@ -84,8 +86,11 @@ class BlockLabeller:
         for way in ("forward", "backward"):
             self.p[way] = rng.normal(0, 0.15, (size + HIDDEN, 4 * HIDDEN))
 
-    def _read(self, way: str, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each step of x (steps, pages, width); padded steps leave them alone."""
+    def _read(self, way: str, x: np.ndarray, mask: np.ndarray, training: bool) -> tuple[np.ndarray, list]:
+        """States after each step of x (steps, pages, width); padded steps leave them alone.
+
+        Only ``training`` needs the values of every step.
+        """
         state = cell = np.zeros((x.shape[1], HIDDEN))
         out, kept = np.zeros((*x.shape[:2], HIDDEN)), []
         for t in range(len(x)) if way == "forward" else range(len(x) - 1, -1, -1):
@@ -94,7 +99,8 @@ class BlockLabeller:
             i, f, o = (_sigmoid(gates[:, k * HIDDEN : (k + 1) * HIDDEN] + (k == 1)) for k in range(3))
             g = np.tanh(gates[:, 3 * HIDDEN :])
             new = f * cell + i * g
-            kept.append((t, joined, i, f, o, g, cell, np.tanh(new)))
+            if training:
+                kept.append((t, joined, i, f, o, g, cell, np.tanh(new)))
             on = mask[t][:, None]
             cell, state = np.where(on, new, cell), np.where(on, o * np.tanh(new), state)
             out[t] = state
@@ -134,8 +140,8 @@ class BlockLabeller:
         step = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         x, mask = np.zeros((sizes.max(), len(sizes), flat.shape[1])), np.zeros((sizes.max(), len(sizes)), bool)
         x[step, page], mask[step, page] = flat, True
-        forward, kept_f = self._read("forward", x, mask)
-        backward, kept_b = self._read("backward", x, mask)
+        forward, kept_f = self._read("forward", x, mask, labels is not None)
+        backward, kept_b = self._read("backward", x, mask, labels is not None)
         joined = np.concatenate([forward[step, page], backward[step, page], flat], 1)
         chance = _sigmoid(joined @ self.p["out"])[:, 0]
         if labels is None:
@@ -177,12 +183,19 @@ class BlockLabeller:
                     self.p[name] -= 0.01 * scaled
         return self
 
-    def label(self, pages: list[list[Block]], at_once: int = 128) -> list[np.ndarray]:
-        """Which blocks of each page belong to its article."""
+    def label(self, pages: list[list[Block]]) -> list[np.ndarray]:
+        """Which blocks of each page belong to its article.
+
+        Pages of similar length are read together, as many as fit ``BLOCKS_AT_ONCE``.
+        """
         out = [np.zeros(0, bool)] * len(pages)
         order = [i for i in sorted(range(len(pages)), key=lambda i: len(pages[i])) if pages[i]]
-        for at in range(0, len(order), at_once):
-            own = order[at : at + at_once]
+        at = 0
+        while at < len(order):
+            to = at + 1
+            while to < len(order) and (to + 1 - at) * len(pages[order[to]]) <= BLOCKS_AT_ONCE:
+                to += 1
+            own, at = order[at:to], to
             sizes = np.array([len(pages[i]) for i in own])
             chance, _ = self._run(_Inputs([block for i in own for block in pages[i]]), sizes)
             for i, part in zip(own, np.split(chance >= 0.5, np.cumsum(sizes)[:-1]), strict=True):
@@ -243,14 +256,12 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", html_column: str
     and for pages without an article. A column named like ``text_column`` is replaced.
     """
     held = pages.drop(*{text_column} - {html_column})
-    sample = (
-        pages.where(F.length(html_column) <= SAMPLE_CHARACTERS)
-        .select(id_column, html_column)
-        .orderBy(F.xxhash64(id_column), id_column, html_column)
-        .limit(SAMPLE_PAGES)
-        .collect()
-    )
-    texts = [" ".join(block.text for block in page_blocks(row[1])) for row in sample]
+    short = pages.where((F.length(html_column) <= SAMPLE_CHARACTERS) & F.col(id_column).isNotNull()).select(id_column, html_column)
+    order = [F.xxhash64(id_column), id_column]
+    # The ids are chosen first, so that no more pages than these are sent anywhere.
+    chosen = short.select(id_column).distinct().orderBy(*order).limit(SAMPLE_PAGES)
+    sample = short.join(F.broadcast(chosen), id_column).groupBy(id_column).agg(F.min(html_column).alias("html"))
+    texts = [" ".join(block.text for block in page_blocks(row.html)) for row in sample.orderBy(*order).collect()]
     model = held.sparkSession.sparkContext.broadcast(BlockLabeller().fit(*training_layouts(texts, LAYOUTS)))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

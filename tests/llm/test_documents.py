@@ -139,3 +139,18 @@ def test_quality_of_sparse_sites_leans_on_the_corpus(spark):
     assert len(found) == 202
     assert all((found[i].quality > 0.5) == bool(i % 2) for i in range(150, 200))
     assert found[0].site_score < found[901].site_score < 1 and found[901].quality > 0.5
+
+
+def test_digest_index_is_safe_to_reopen_and_to_retry(spark):
+    # Made-up texts.
+    first = spark.createDataFrame([(i, f"text {i % 40}", "a") for i in range(60)], "doc_id long, text string, batch string")
+    second = spark.createDataFrame([(i, f"text {i % 70}", "a") for i in range(100, 200)], "doc_id long, text string, batch string")
+    path = run_dir(spark, "index")
+    verdicts = []
+    for buckets, documents, name in ((4, first, "one"), (8, second, "two"), (2, first, "one"), (16, second, "two")):
+        found = add_to_index(documents, open_index(spark, path, buckets=buckets), batch_name=name)
+        verdicts.append(sorted(map(tuple, found.collect())))
+    assert verdicts[:2] == verdicts[2:]
+    assert sum(row[3] for row in verdicts[0]) == 40 and sum(row[3] for row in verdicts[1]) == 30
+    assert spark.read.parquet(path).count() == 70
+    assert add_to_index(first.where("false"), open_index(spark, path)).count() == 0

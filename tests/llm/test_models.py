@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.fm_index import earlier_matches
 from tallyline.llm.html_blocks import page_blocks
-from tallyline.llm.page_text import extract_text
+from tallyline.llm.page_text import BlockLabeller, extract_text
 from tallyline.llm.pieces import PieceModel, decode_ids, encode_texts
 from tallyline.llm.top_matches import top_matches
 from tallyline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -143,3 +144,16 @@ def test_url_rules(spark):
     many = [Rule("block", f"h{i}.example.org", "/") for i in range(0, 500, 2)]
     judged = {r.url: r.verdict for r in judge_urls(df, many).collect()}
     assert [judged[u] for u in more] == ["block", "allow"] * 250
+
+
+def test_a_very_long_page_needs_little_memory():
+    # Made-up pages: one of 20,000 table cells among short ones.
+    short = page_blocks("<body><p>some words</p><p>more</p></body>")
+    long = page_blocks("<body><table><tr>" + "<td>cell 1</td>" * 20_000 + "</tr></table></body>")
+    labeller = BlockLabeller()
+    tracemalloc.start()
+    together = labeller.label([short] * 60 + [long] + [short] * 60)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(together[60]) == len(long) == 20_000 and peak < 200e6
+    assert all((own == labeller.label([short])[0]).all() for own in together[:60])
