@@ -1,4 +1,4 @@
-"""Incremental loading jobs over the order and affiliate exports."""
+"""Loading the order and affiliate exports run by run into stored tables."""
 
 from __future__ import annotations
 
@@ -6,96 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.jobs import common as C
-from tallyline.plans import affiliate as aff
 from tallyline.plans import ingest
-from tallyline.plans.loading import FILE_KEY, BatchHistory, MergedTable, arrival_order
 from tallyline.plans.periods import PeriodLoads
-from tallyline.schemas import ORDER_STORED_COLUMNS
 from tallyline.session import run_dir
 
-FILES_PER_JOB = 256
-
-
-def _stored_order(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """An export table as stored, with each row's stored position (file, row index)."""
-    df = C.lookup_table(spark, tables_dir, name)
-    return df.withColumn(
-        "_position", F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i"))
-    )
-
-
-def order_batch_rows(raw: DataFrame) -> DataFrame:
-    """One batch of order files through the ingest rules, one row per line per file."""
-    typed = ingest.typed_order_rows(raw, C.EXPORT_ROOT, C.DOWNLOAD_YEAR).rows
-    per_file = ingest.latest_per_key(typed, ["source_dir", "source_file", "sub_order_id"], ingest.order_rank())
-    return per_file.select(*ORDER_STORED_COLUMNS, "source_dir", "source_file", "source_row")
-
-
-def order_history(spark: SparkSession, folder: str) -> BatchHistory:
-    """The order history table under ``folder``: current view by the ingest ranking."""
-    return BatchHistory(spark, folder, order_batch_rows, ["sub_order_id"], ingest.order_rank)
-
-
-def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the order files batch by batch in arrival order into an append-only history and
-    returns the current version of each line, resolved on read."""
-    stored = _stored_order(spark, tables_dir, "order_exports")
-    files = arrival_order(stored, F.col("_position"))
-    history = order_history(spark, run_dir(spark, "order-history"))
-    history.load(stored.drop("_position"), files, FILES_PER_JOB)
-    return history.current().select(*ORDER_STORED_COLUMNS)
-
-
-def upsert_current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merges the order files, in arrival order, into a table with one row per line."""
-    stored = _stored_order(spark, tables_dir, "order_exports")
-    files = arrival_order(stored, F.col("_position"))
-    raw = stored.drop("_position")
-    table = MergedTable(spark, run_dir(spark, "current-lines"), ["sub_order_id"], ingest.order_rank)
-    for start in range(0, len(files), FILES_PER_JOB):
-        chunk = spark.createDataFrame(files[start : start + FILES_PER_JOB], "source_dir string, source_file string")
-        batch = raw.join(F.broadcast(chunk), on=list(FILE_KEY), how="left_semi")
-        table.merge(order_batch_rows(batch))
-    return table.read().select(*ORDER_STORED_COLUMNS)
-
-
-def upsert_affiliate_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merges settlement and dispute files in arrival order into the latest settlement and
-    latest claw-back per line, and nets them."""
-    out = run_dir(spark, "affiliate-current")
-    settlements = MergedTable(spark, f"{out}/settlements", ["sub_order_id"], ingest.settlement_rank)
-    refunds = MergedTable(spark, f"{out}/refunds", ["sub_order_id"], ingest.refund_rank)
-    s_raw = _stored_order(spark, tables_dir, "settlement_exports")
-    d_raw = _stored_order(spark, tables_dir, "dispute_exports")
-    s_files = [("s", f) for f in arrival_order(s_raw, F.col("_position"))]
-    d_files = [("d", f) for f in arrival_order(d_raw, F.col("_position"))]
-    # Interleave the two streams of files; the final state does not depend on the order.
-    plan = []
-    for i in range(max(len(s_files), len(d_files))):
-        plan.extend(x for x in (s_files[i : i + 1] + d_files[i : i + 1]))
-    sources = {"s": s_raw.drop("_position"), "d": d_raw.drop("_position")}
-    for start in range(0, len(plan), FILES_PER_JOB):
-        chunk = plan[start : start + FILES_PER_JOB]
-        for kind in ("s", "d"):
-            names = [f for k, f in chunk if k == kind]
-            if not names:
-                continue
-            files = spark.createDataFrame(names, "source_dir string, source_file string")
-            batch = sources[kind].join(F.broadcast(files), on=list(FILE_KEY), how="left_semi")
-            if kind == "s":
-                rows = ingest.ingest_settlements(batch, C.EXPORT_ROOT).rows
-                settlements.merge(aff.latest_settlements(rows))
-            else:
-                rows = ingest.typed_refund_rows(batch, C.EXPORT_ROOT).rows
-                refunds.merge(rows)
-    latest_s = settlements.read()
-    latest_r = refunds.read()
-    if latest_s is None:
-        raise RuntimeError("no settlement files to merge")
-    if latest_r is None:
-        latest_r = spark.createDataFrame([], "sub_order_id string, completed_at timestamp_ntz, refunded_deal decimal(19,2), refunded_commission decimal(19,2), refunded_fee decimal(19,2)")
-    return aff.net_amounts(aff.join_refunds(latest_s, latest_r)).select(*aff.NET_COLUMNS)
-
 
 def load_exports_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the order, settlement and dispute exports month by month into three stored tables,

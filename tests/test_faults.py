@@ -1,11 +1,9 @@
 """Cases that once gave wrong results. All rows are made up for these tests."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyline.functions.parse import parse_count, parse_money, parse_time
 from tallyline.plans import ingest
-from tallyline.plans.loading import MergedTable
 from tallyline.schemas import ORDER_COUNT_COLUMNS, ORDER_DATA_COLUMNS
 from tallyline.session import run_dir, tune_session
 from tallyline.sources.csv_tree import read_csv_tree
@@ -44,18 +42,6 @@ def test_stream_ignores_repeats_and_late_files(spark):
         assert [r.line_status for r in current_lines.served_current_lines(spark, paths.changes).collect()] == ["B"]
 
 
-def test_reopened_table_keeps_its_rows(spark):
-    folder = run_dir(spark, "merged")
-
-    def rank():
-        return [F.col("v").desc()]
-
-    MergedTable(spark, folder, ["k"], rank).merge(spark.createDataFrame([(1, 5), (2, 1)], "k int, v int"))
-    again = MergedTable(spark, folder, ["k"], rank)
-    again.merge(spark.createDataFrame([(1, 4), (3, 9)], "k int, v int"))
-    assert sorted(map(tuple, MergedTable(spark, folder, ["k"], rank).read().collect())) == [(1, 5), (2, 1), (3, 9)]
-
-
 @pytest.mark.parametrize("header", [["", "a", "b"], ["a", "", "b"], [f"c{i}" for i in range(300)]])
 def test_all_named_columns_are_read(spark, tmp_path, header):
     path = tmp_path / "rows.csv"
