@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.jobs import common as C
-from tallyline.plans import followup, places
+from tallyline.plans import extracts, followup, places, reports
 from tallyline.plans import mart as mart_plan
 from tallyline.plans import products as product_plan
 from tallyline.schemas import TOTAL_TYPE
@@ -151,3 +151,35 @@ def forecast_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = C.lookup_table(spark, tables_dir, "product_lookup")
     groups = products.groupBy("item_id", "sku_id").agg(F.max("product_group").alias("product_group"))
     return expected.join(groups, ["item_id", "sku_id"], "left")
+
+
+def monthly_cash_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments, refunds and affiliate costs per shop and month, with a running balance."""
+    lines = C.current_lines(spark, tables_dir)
+    return reports.monthly_cash_flow(lines, C.settlements(spark, tables_dir), C.refunds(spark, tables_dir))
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales totals at every level of month, shop, province and product group, for dashboards."""
+    aliases, products = (C.lookup_table(spark, tables_dir, name) for name in ("place_aliases", "product_lookup"))
+    cells = reports.cube_cells(C.current_lines(spark, tables_dir), aliases, products)
+    return reports.sales_cube(C.stored(cells, "cube-cells"))
+
+
+def refund_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items whose refunds rise well above their usual share, week by week."""
+    return reports.refund_alerts(C.current_lines(spark, tables_dir))
+
+
+def contact_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known about the order line when a buyer asked, without hindsight."""
+    columns = ["line_status", "paid_at", "shipped_at", "closed_at"]
+    snapshots = C.order_snapshots(spark, tables_dir, columns)
+    return extracts.contact_context(C.lookup_table(spark, tables_dir, "service_contacts"), snapshots)
+
+
+def anonymous_order_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines for outside analysts, with rare places coarsened."""
+    columns = [*extracts.PLACE, "order_id", "ordered_at", "item_id", "quantity", "amount_payable", "refund_amount"]
+    lines = C.current_lines(spark, tables_dir).select(*columns)
+    return extracts.anonymous_order_extract(C.stored(lines, "placed-lines"))

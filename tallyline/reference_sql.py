@@ -315,6 +315,93 @@ PROMOTER_ROSTER = f"""WITH {_mart()}
 SELECT promoter, leader, net_deal FROM flagged WHERE settled_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY promoter ORDER BY leader DESC NULLS FIRST, net_deal DESC NULLS FIRST) = 1"""
 
+MONTHLY_CASH_FLOW = f"""WITH {_current_lines()}, {_settlements()}, {_refunds()},
+kept AS (
+  SELECT * FROM s_typed
+  QUALIFY row_number() OVER (PARTITION BY sub_order_id ORDER BY settled_at DESC NULLS LAST,
+          deal_amount DESC NULLS LAST, commission DESC NULLS LAST, service_fee DESC NULLS LAST,
+          promoter DESC NULLS LAST, leader DESC NULLS LAST, plan DESC NULLS LAST, shop DESC NULLS LAST) = 1
+),
+moved AS (
+  SELECT shop, paid_at AS moved_at, amount_payable AS a, 0 AS b, 0 AS c, 0 AS d FROM lines
+  UNION ALL SELECT shop, refund_updated_at, 0, refund_amount, 0, 0 FROM lines
+  UNION ALL SELECT shop, settled_at, 0, 0, COALESCE(commission, 0) + COALESCE(service_fee, 0), 0 FROM kept
+  UNION ALL SELECT k.shop, r.completed_at, 0, 0, 0, COALESCE(refunded_commission, 0) + COALESCE(refunded_fee, 0)
+            FROM kept k JOIN refunds r USING (sub_order_id)
+),
+months AS (
+  SELECT shop, strftime(moved_at, '%Y-%m') AS month, CAST(COALESCE(sum(a), 0) AS DECIMAL(29,2)) AS received,
+         CAST(COALESCE(sum(b), 0) AS DECIMAL(29,2)) AS refunded, CAST(COALESCE(sum(c), 0) AS DECIMAL(29,2)) AS affiliate_cost,
+         CAST(COALESCE(sum(d), 0) AS DECIMAL(29,2)) AS clawed_back
+  FROM moved WHERE moved_at IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(received - refunded - affiliate_cost + clawed_back AS DECIMAL(38,2)) AS net,
+       CAST(sum(received - refunded - affiliate_cost + clawed_back) OVER (PARTITION BY shop ORDER BY month) AS DECIMAL(38,2)) AS balance
+FROM months"""
+
+SALES_CUBE = f"""WITH {_current_lines()}, {_places('lines')},
+matched AS (
+  SELECT z.sub_order_id, max(z.p2) AS province, max(p.product_group) AS product_group
+  FROM pass2 z LEFT JOIN product_lookup p ON p.item_id || p.sku_id = z.item_id || COALESCE(z.sku_id, '-')
+  GROUP BY z.sub_order_id
+),
+sold AS (
+  SELECT l.*, strftime(l.ordered_at, '%Y-%m') AS month, m.province AS place, m.product_group
+  FROM lines l JOIN matched m ON m.sub_order_id IS NOT DISTINCT FROM l.sub_order_id WHERE l.paid_at IS NOT NULL
+)
+SELECT concat_ws('+', CASE WHEN GROUPING(month) = 0 THEN 'month' END, CASE WHEN GROUPING(shop) = 0 THEN 'shop' END,
+                 CASE WHEN GROUPING(place) = 0 THEN 'province' END,
+                 CASE WHEN GROUPING(product_group) = 0 THEN 'product_group' END) AS level,
+       month, shop, place AS province, product_group, count(DISTINCT order_id) AS orders, count(*) AS lines,
+       CAST(COALESCE(sum(quantity), 0) AS DECIMAL(29,0)) AS units,
+       CAST(COALESCE(sum(amount_payable), 0) AS DECIMAL(29,2)) AS paid_amount,
+       CAST(COALESCE(sum(refund_amount), 0) AS DECIMAL(29,2)) AS refunded_amount
+FROM sold GROUP BY CUBE (month, shop, place, product_group) HAVING count(*) > 0"""
+
+REFUND_ALERTS = f"""WITH {_current_lines()},
+weeks AS (
+  SELECT item_id, CAST(date_trunc('week', paid_at) AS DATE) AS week, count(*) AS lines, count(refund_amount) AS refunded
+  FROM lines WHERE paid_at IS NOT NULL AND item_id IS NOT NULL GROUP BY ALL
+),
+known AS (
+  SELECT w.*, CAST(COALESCE(sum(e.lines), 0) AS BIGINT) AS earlier_lines, CAST(COALESCE(sum(e.refunded), 0) AS BIGINT) AS earlier_refunded
+  FROM weeks w LEFT JOIN weeks e ON e.item_id = w.item_id AND e.week < w.week GROUP BY ALL
+)
+SELECT *, earlier_lines > 0 AND refunded >= 3 AND refunded * earlier_lines > 2 * earlier_refunded * lines AS alert FROM known"""
+
+CONTACT_CONTEXT = f"""WITH {_orders_kept()},
+asked AS (SELECT contact_id, sub_order_id, {_time('contacted_at')} AS contacted_at FROM service_contacts),
+known AS (
+  SELECT a.*, o.downloaded_at AS known_at, o.line_status, o.paid_at, o.shipped_at, o.closed_at
+  FROM asked a LEFT JOIN o_typed o ON o.sub_order_id = a.sub_order_id AND o.downloaded_at <= a.contacted_at
+  QUALIFY row_number() OVER (PARTITION BY a.contact_id ORDER BY o.order_id DESC NULLS LAST,
+          o.downloaded_at DESC NULLS LAST, o.source_file DESC NULLS LAST, o.source_row DESC NULLS LAST) = 1
+)
+SELECT contact_id, sub_order_id, contacted_at, known_at, line_status, paid_at, shipped_at,
+       CASE WHEN shipped_at IS NULL AND closed_at IS NULL
+            THEN CAST(floor((epoch(contacted_at) - epoch(paid_at)) / 3600) AS BIGINT) END AS hours_waiting,
+       (SELECT count(*) FROM asked e WHERE e.sub_order_id = known.sub_order_id AND e.contacted_at < known.contacted_at) AS earlier_contacts
+FROM known"""
+
+
+def _coarser(source: str, target: str, kept: int) -> str:
+    """One round that drops the parts after the first ``kept`` ones from places of fewer than 20 orders."""
+    parts = ("province", "city", "district")
+    place = ", ".join(parts)
+    columns = ", ".join(p if i < kept else f"CASE WHEN n >= 20 THEN {p} END AS {p}" for i, p in enumerate(parts))
+    same = " AND ".join(f"x.{p} IS NOT DISTINCT FROM c.{p}" for p in parts)
+    return f"""{target} AS (
+  SELECT * EXCLUDE ({place}, n), {columns} FROM (
+    SELECT x.*, c.n FROM {source} x JOIN (
+      SELECT {place}, count(DISTINCT COALESCE('=' || order_id, '')) AS n FROM {source} GROUP BY ALL) c ON {same}))"""
+
+
+ANONYMOUS_ORDER_EXTRACT = f"""WITH {_current_lines()},
+{_coarser('lines', 'round1', 2)}, {_coarser('round1', 'round2', 1)}, {_coarser('round2', 'round3', 0)}
+SELECT strftime(ordered_at, '%Y-%m') AS month, province, city, district, item_id, quantity, amount_payable,
+       refund_amount IS NOT NULL AS refunded
+FROM round3"""
+
 ALL: dict[str, str] = {
     "ingest_orders": INGEST_ORDERS,
     "ingest_settlements": INGEST_SETTLEMENTS,
@@ -327,4 +414,9 @@ ALL: dict[str, str] = {
     "unmapped_places": UNMAPPED_PLACES,
     "unmapped_products": UNMAPPED_PRODUCTS,
     "promoter_roster": PROMOTER_ROSTER,
+    "monthly_cash_flow": MONTHLY_CASH_FLOW,
+    "sales_cube": SALES_CUBE,
+    "refund_alerts": REFUND_ALERTS,
+    "contact_context": CONTACT_CONTEXT,
+    "anonymous_order_extract": ANONYMOUS_ORDER_EXTRACT,
 }
