@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.jobs import common as C
-from tallyline.plans import extracts, followup, places, reports
+from tallyline.plans import extracts, followup, listings, places, reports
 from tallyline.plans import mart as mart_plan
 from tallyline.plans import products as product_plan
 from tallyline.schemas import TOTAL_TYPE
@@ -183,3 +183,10 @@ def anonymous_order_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = [*extracts.PLACE, "order_id", "ordered_at", "item_id", "quantity", "amount_payable", "refund_amount"]
     lines = C.current_lines(spark, tables_dir).select(*columns)
     return extracts.anonymous_order_extract(C.stored(lines, "placed-lines"))
+
+
+def relisted_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items listed under several IDs with nearly the same title, and what each group brought."""
+    columns = ["item_id", "item_title", "ordered_at", "sub_order_id", "paid_at", "amount_payable"]
+    items = listings.item_titles(C.current_lines(spark, tables_dir).select(*columns))
+    return listings.relisted_items(C.stored(items, "item-titles"))
