@@ -179,7 +179,8 @@ def near_words(words: DataFrame) -> DataFrame:
     sorted_words = placed.repartition("cell").sortWithinPartitions("cell", "word")
     blocks = stored(sorted_words.mapInArrow(_blocks, "cell long, words array<string>, counts array<long>"), "word-blocks")
     sent = blocks.mapInArrow(_to_cells, "cell long, from_cell long, others array<string>, other_counts array<long>")
-    met = blocks.alias("own").join(sent, "cell").where("own.cell <> from_cell OR words[0] <= others[0]")
+    # Packed lists look small to the optimizer, but a broadcast would unpack all of them in the driver.
+    met = blocks.alias("own").hint("merge").join(sent, "cell").where("own.cell <> from_cell OR words[0] <= others[0]")
     return met.select("words", "counts", "others", "other_counts").mapInArrow(_meet, "word string, near string, near_n long")
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from tallyline.llm.spelling_variants import near_words
 from tallyline.llm.spelling_variants import spelling_variants as find_variants
 
 
@@ -70,3 +71,10 @@ def test_variants_match_all_pairs(spark):
     finally:
         spark.conf.set(setting, before)
     assert find_variants(df.where("false")).count() == 0
+
+
+def test_the_vocabulary_is_never_broadcast(spark, capsys):
+    words = spark.createDataFrame([("letter", 9), ("lettre", 7), ("later", 5)], "word string, n long")
+    near_words(words).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
