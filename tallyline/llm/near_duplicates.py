@@ -24,6 +24,8 @@ FIRST_BANDS = 4
 # A block of a bucket that one task compares: so many documents or shingles on average.
 BLOCK_DOCUMENTS = 4096
 BLOCK_SHINGLES = 1_000_000
+# Occurrences of shingles that are counted at a time, at most.
+COUNTED_AT_ONCE = 1 << 20
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -114,13 +116,18 @@ def find_links(sets: list[np.ndarray], components: np.ndarray) -> list[tuple[int
     """
     root = np.unique(components, return_inverse=True)[1]
     sizes = np.array([len(x) for x in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
-    _, place, counts = np.unique(values[order], return_index=True, return_counts=True)
-    value_of = np.empty(len(values), np.int64)
-    value_of[order] = np.repeat(np.arange(len(counts)), counts)
-    owner_by_value = owner[order]
+    values = values[order]
+    place = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+    counts = np.diff(place, append=len(values))
+    del values
+    value_of = np.empty(len(order), np.int32)
+    value_of[order] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    owner_by_value = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    del order
+    # A shingle comes once in a set, so that many of them have no more occurrences than allowed.
+    step = max(1, COUNTED_AT_ONCE // len(sets))
     ends = np.cumsum(sizes)
     links = []
     for i in range(len(sets)):
@@ -130,9 +137,12 @@ def find_links(sets: list[np.ndarray], components: np.ndarray) -> list[tuple[int
         own = own[counts[own] > 1]
         if not len(own):
             continue
-        n = counts[own]
-        steps = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        shared = np.bincount(owner_by_value[np.repeat(place[own], n) + steps], minlength=len(sets))
+        shared = np.zeros(len(sets), np.int64)
+        for at in range(0, len(own), step):
+            part = own[at : at + step]
+            n = counts[part]
+            places = np.arange(n.sum()) + np.repeat(place[part] - np.cumsum(n) + n, n)
+            shared += np.bincount(owner_by_value[places], minlength=len(sets))
         alike = (100 * shared >= SIMILAR_PERCENT * (sizes + sizes[i] - shared)) & (root != root[i])
         for j in np.flatnonzero(alike).tolist():
             if root[j] != root[i]:

@@ -4,13 +4,15 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyline.llm.exact_duplicates import add_to_index, open_index
-from tallyline.llm.near_duplicates import near_duplicate_groups
+from tallyline.llm.near_duplicates import find_links, near_duplicate_groups
 from tallyline.llm.repeated_passages import remove_repeated_passages
 from tallyline.llm.site_quality import score_quality
 from tallyline.llm.source_mix import mix_sources
@@ -75,6 +77,18 @@ def test_repeated_passages_match_all_windows(spark, rows):
     assert sum(n > 0 for _, n, _ in expected.values()) > 10 and len(found) == len(rows)
 
 
+def test_comparing_large_sets_takes_a_few_times_their_memory():
+    shared = np.arange(6000, dtype=np.uint64)
+    sets = [np.concatenate([shared, np.arange(10_000 * i, 10_000 * i + 4000, dtype=np.uint64)]) for i in range(1, 300)]
+    sets.append(sets[-1])
+    tracemalloc.start()
+    links = find_links(sets, np.arange(len(sets)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * sum(x.nbytes for x in sets)
+    assert links == [(298, 299)]
+
+
 def test_exact_duplicates_and_a_second_batch(spark, rows):
     groups = defaultdict(list)
     for i, text, *_ in rows:
