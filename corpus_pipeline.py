@@ -77,8 +77,11 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document, with the text that they decode to."""
-    encoded = encode_texts(docs.select("doc_id", "source", "text"), piece_model_path()).drop("text")
+    """Token ids of each document, with the text that they decode to.
+
+    The ids are stored in between, so that no task needs two Python workers at a time.
+    """
+    encoded = stored(encode_texts(docs.select("doc_id", "source", "text"), piece_model_path()).drop("text"), "token-ids")
     return decode_ids(encoded, piece_model_path(), text_column="text")
 
 

@@ -24,8 +24,10 @@ from tallyline.llm.words import text_slices
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words remembered by one worker, and the longest of them in characters.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 REMEMBERED_CHARACTERS = 40
+# Pairs of neighbours that one worker knows to fit or not.
+REMEMBERED_PAIRS = 1_000_000
 NEVER = float("-inf")
 
 codecs.register_error("each-byte", lambda e: ("�", e.start + 1))
@@ -95,7 +97,7 @@ class PieceModel:
         return parts
 
     def _fit(self, left: int, right: int) -> bool:
-        if self.known_pairs >= 4 * REMEMBERED_WORDS:
+        if self.known_pairs >= REMEMBERED_PAIRS:
             for known in self.fits:
                 known.clear()
             self.known_pairs = 0
@@ -173,13 +175,17 @@ class PieceModel:
 
 
 class _RememberedWords(dict):
+    """Ids of the latest words. When half of the room is taken, words not met again until the next time are forgotten."""
+
     def __init__(self, model: PieceModel):
         self.model = model
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.model.encode_word(word)
+        ids = self.earlier.get(word) or self.model.encode_word(word)
         if len(word) <= REMEMBERED_CHARACTERS:
-            if len(self) >= REMEMBERED_WORDS:
+            if len(self) >= REMEMBERED_WORDS // 2:
+                self.earlier = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -228,10 +234,9 @@ def decode_ids(df: DataFrame, model_path: str, ids_column: str = "ids", text_col
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(shared.value)
         for batch in batches:
-            ids = batch.column(batch.schema.get_field_index(ids_column))
-            step = 500
-            for at in range(0, batch.num_rows, step):
-                texts = [model.decode(x or []) for x in ids[at : at + step].to_pylist()]
-                yield batch.slice(at, step).append_column(text_column, pa.array(texts, pa.string()))
+            # One row at a time: as Python numbers, ids take ten times their room.
+            ids = (row.values for row in batch.column(batch.schema.get_field_index(ids_column)))
+            texts = [model.decode([] if x is None else x.to_numpy(zero_copy_only=False).tolist()) for x in ids]
+            yield batch.append_column(text_column, pa.array(texts, pa.string()))
 
     return held.mapInArrow(decode, T.StructType([*held.schema, T.StructField(text_column, T.StringType())]))

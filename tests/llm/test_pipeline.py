@@ -60,3 +60,10 @@ def test_extra_columns_pass_unchanged(spark, sf0001):
         rows = found.collect()
         assert rows and all(row[column] == str(row.doc_id) for row in rows for column in columns)
         assert stage(spark, docs.where("false"), sf0001).count() == 0
+
+
+def test_no_task_encodes_and_decodes_at_once(spark):
+    docs = spark.createDataFrame([document(1, "some text"), document(2, None)], SCHEMA)
+    found = corpus_pipeline.tokenize(spark, docs, "")
+    assert {r.doc_id: r.text for r in found.collect()} == {1: "some text", 2: ""}
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
