@@ -1,6 +1,7 @@
 """Cases that once gave wrong results. All rows are made up for these tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.functions.parse import parse_count, parse_money, parse_time
 from tallyline.plans import ingest
@@ -42,6 +43,26 @@ def test_stream_ignores_repeats_and_late_files(spark):
         assert [r.line_status for r in current_lines.served_current_lines(spark, paths.changes).collect()] == ["B"]
 
 
+def test_stream_takes_many_small_files_together(spark):
+    out = run_dir(spark, "stream")
+    paths = current_lines.StreamPaths(f"{out}/checkpoint", f"{out}/changes", f"{out}/rejected")
+    raw = order_rows(spark, "A" * 300)
+    raw.repartition(300).write.parquet(f"{out}/landing")
+    current_lines.start_current_lines(spark, f"{out}/landing", raw.schema, paths, "/root", 2025).awaitTermination()
+    assert spark.read.parquet(paths.changes).select("batch_id").distinct().count() == 1
+
+
+def test_stream_sets_repeated_bad_rows_aside_once(spark):
+    out = run_dir(spark, "stream")
+    paths = current_lines.StreamPaths(f"{out}/checkpoint", f"{out}/changes", f"{out}/rejected")
+    raw = order_rows(spark, "AAB").withColumn(ORDER_COUNT_COLUMNS[0], F.lit("many"))
+    raw.coalesce(1).write.parquet(f"{out}/landing")
+    current_lines.start_current_lines(spark, f"{out}/landing", raw.schema, paths, "/root", 2025).awaitTermination()
+    found = spark.read.parquet(paths.quarantine).collect()
+    assert {(r.source_row, r.reject_reason) for r in found} == {(i, f"invalid count: {ORDER_COUNT_COLUMNS[0]}") for i in (0, 2)}
+    assert len(found) == 2
+
+
 @pytest.mark.parametrize("header", [["", "a", "b"], ["a", "", "b"], [f"c{i}" for i in range(300)]])
 def test_all_named_columns_are_read(spark, tmp_path, header):
     path = tmp_path / "rows.csv"
