@@ -5,6 +5,7 @@ import decimal
 from pyspark.sql import functions as F
 
 from tallyline.functions.cells import composite_key
+from tallyline.jobs import mart
 from tallyline.operators.cleaning import (
     distinct_within_file,
     drop_blank_rows,
@@ -136,3 +137,8 @@ def test_roster_is_greatest_leader_then_its_greatest_deal(spark):
     assert [(r.leader, r.net_deal) for r in promoter_roster(df).collect()] == [("L2", 7)]
     df2 = df.unionByName(spark.createDataFrame([("p", None, 1)], schema).withColumn("settled_at", F.lit("x")))
     assert [(r.leader, r.net_deal) for r in promoter_roster(df2).collect()] == [(None, 1)]
+
+
+def test_alias_chains_read_the_exports_once(spark, sf0001):
+    places = mart.resolve_place_alias_chains(spark, sf0001)
+    assert places.count() and not any("order_exports" in path for path in places.inputFiles())
