@@ -30,6 +30,14 @@ def test_distinct_within_file_keeps_copies_in_other_files(spark):
     assert got == [("f1", 0), ("f1", 2), ("f2", 0)]
 
 
+def test_distinct_within_file_holds_no_table_of_whole_rows_before_the_shuffle(spark):
+    df = spark.createDataFrame([("a", None, "d", "f", 1), ("a", None, "d", "f", 0), ("a", "", "d", "f", 2)], "a string, b string, source_dir string, source_file string, source_row long")
+    found = distinct_within_file(df, ["a", "b"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert sorted((r.source_row, r.b) for r in found.collect()) == [(0, None), (2, "")]
+
+
 def test_drop_blank_rows_ignores_lineage(spark):
     df = spark.createDataFrame([("f", None, None), ("f", "1", None)], "source_file string, a string, b string")
     assert drop_blank_rows(df, ["a", "b"]).count() == 1
