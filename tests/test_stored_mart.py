@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyline.jobs import common, mart as jobs
 from tallyline.plans import mart as plan
-from tallyline.plans.export_store import ExportStore
+from tallyline.plans.export_store import ACCOUNT, ExportStore
 from tallyline.plans.ingest import ingest_orders, ingest_refunds, ingest_settlements
 from tallyline.plans.periods import file_period
 from tallyline.plans.stored_mart import StoredMart
@@ -84,3 +84,16 @@ def test_every_row_of_every_file_is_accounted_for(spark, sf0001):
     store.load(exports)
     assert [store.table(name).count() for name in exports] == before
     assert store.files().where("run = 3").count() == 0
+
+
+def test_new_files_are_found_without_shuffling_rows(spark):
+    """File names are made up for this test."""
+    store = ExportStore(spark, run_dir(spark, "test-exports"), "/root", 2025)
+    raw = spark.createDataFrame([("/root/a", "1.csv", 0), ("/root/a", "2.csv", 0)], "source_dir string, source_file string, source_row bigint")
+    account = spark.createDataFrame([("orders", "/root/a", "1.csv", 1, 0, 0, 0, 1)], ACCOUNT.removesuffix(", run int"))
+    account.write.parquet(f"{store.folder}/files/run=1")
+    again = ExportStore(spark, store.folder, store.root, store.year)
+    for opened, table, files in ((store, "orders", 2), (again, "orders", 1), (again, "refunds", 2)):
+        new = opened.unloaded(table, raw)
+        assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+        assert new.count() == files
